@@ -16,7 +16,7 @@ def event_time(epoch_seconds: Column) -> Column:
 
 def window_start_seconds(epoch_seconds: Column, size_seconds: int) -> Column:
     """Start of the epoch-aligned window of ``size_seconds`` that holds ``epoch_seconds``."""
-    return (F.floor(epoch_seconds / F.lit(size_seconds)) * F.lit(size_seconds)).cast("bigint")
+    return epoch_seconds - F.pmod(epoch_seconds, F.lit(size_seconds))
 
 
 def window_start_ts(ts: Column, size_seconds: int) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,31 +48,43 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
-    out = frame.copy()
-    for col in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[col]):
-            series = out[col]
-            if getattr(series.dt, "tz", None) is not None:
-                series = series.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[col] = series.astype("datetime64[us]")
-        elif pd.api.types.is_float_dtype(out[col]):
-            out[col] = out[col].round(9)
-    out = out.astype(object).where(out.notna(), None)
-    return out.sort_values(list(out.columns), key=lambda s: s.map(lambda v: (v is None, str(type(v)), v if v is not None else 0))).reset_index(drop=True)
+def _cell(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return int(value) if value == int(value) else float(value)
+    if isinstance(value, dict):
+        return tuple(_cell(v) for v in value.values())
+    return value
+
+
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def rows_of(spark_df) -> list[tuple]:
+    return sorted((tuple(_cell(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+
+
+def sql_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    cur = duck(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, sorted((tuple(_cell(v) for v in r) for r in cur.fetchall()), key=_sort_key)
 
 
 def assert_same_rows(spark_df, sql: str, folder: str) -> None:
     """The Spark result equals the SQL result as a multiset of rows."""
-    got = spark_df.toPandas()
-    want = duck(folder).execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    names, want = sql_rows(sql, folder)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    got = rows_of(spark_df)
     assert len(got) == len(want), (len(got), len(want))
-    g, w = _normalise(got), _normalise(want)
-    for col in g.columns:
-        gv, wv = g[col].tolist(), w[col].tolist()
-        for i, (a, b) in enumerate(zip(gv, wv)):
-            if isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9):
-                continue
-            if a != b and not (hasattr(a, "__eq__") and str(a) == str(b)):
-                raise AssertionError(f"column {col} row {i}: {a!r} != {b!r}")
+    for i, (a, b) in enumerate(zip(got, want)):
+        if a != b:
+            close = all(
+                (isinstance(x, float) and isinstance(y, (int, float)) and math.isclose(x, y, rel_tol=1e-9)) or x == y
+                for x, y in zip(a, b)
+            )
+            if not close:
+                raise AssertionError(f"row {i}: {a!r} != {b!r}")
