@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_label as format_label
 from eventide.functions.time import window_start_ts
-from eventide.operators import words
+from eventide.operators import sketches, windows, words
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -72,6 +72,28 @@ def window_label(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("line_id", format_label(window_start_ts(F.col("arrival_ts"), 5), F.col("file_name")).alias("label"))
 
 
+def word_count_clock_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per word and 5-second window of arrival time, with the window label."""
+    toks = words.tokenize(_lines(spark, folder), keep=("arrival_ts",))
+    return windows.tumbling_counts(toks, "word", 5)
+
+
+def word_count_clock_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per word and arrival-time session that ends after 5 seconds without the word."""
+    toks = words.tokenize(_lines(spark, folder), keep=("arrival_ts",))
+    return windows.session_counts(toks, "word", 5)
+
+
+def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++, about 1% relative error)."""
+    return sketches.distinct_estimate(tokenize_words(spark, folder), "word", "distinct_words")
+
+
+def top_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
+    """Every word with at least ``support`` of all tokens, with its count."""
+    return sketches.heavy_hitters(tokenize_words(spark, folder), "word", support)
+
+
 # Tokens in SQL: split at U+0020 after dropping trailing spaces; a non-empty
 # line made only of spaces has no token; the empty line has one empty token.
 TOKENS_SQL = """
@@ -135,3 +157,32 @@ SELECT line_id,
          || '.0:' || file_name AS label
 FROM word_lines
 """
+
+WORD_COUNT_CLOCK_TUMBLING_SQL = (
+    TOKENS_SQL
+    + """, windowed AS (SELECT word, (epoch_us(arrival_ts) // 5000000) * 5000000 AS ws FROM tokens)
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       strftime(make_timestamp(ws), '%Y-%m-%d %H:%M:%S') || '.0:' || word AS label, count(*)::BIGINT AS cnt
+FROM windowed GROUP BY word, ws"""
+)
+
+WORD_COUNT_CLOCK_SESSION_SQL = (
+    TOKENS_SQL
+    + """, per_time AS (SELECT word, arrival_ts, count(*) AS n FROM tokens GROUP BY word, arrival_ts),
+flagged AS (
+  SELECT *, CASE WHEN lag(arrival_ts) OVER w IS NULL
+                   OR epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER w) > 5000000 THEN 1 ELSE 0 END AS opens
+  FROM per_time WINDOW w AS (PARTITION BY word ORDER BY arrival_ts)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY word ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+)
+SELECT word, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 5 SECOND AS session_end, sum(n)::BIGINT AS cnt
+FROM numbered GROUP BY word, sid"""
+)
+
+# Exact values that the approximate queries estimate.
+DISTINCT_WORDS_EXACT_SQL = TOKENS_SQL + "SELECT count(DISTINCT word)::DOUBLE AS distinct_words FROM tokens"
+
+WORD_SHARES_SQL = TOKENS_SQL + """SELECT word, count(*)::DOUBLE AS cnt, count(*) / (SELECT count(*) FROM tokens) AS share
+FROM tokens GROUP BY word"""

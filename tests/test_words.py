@@ -3,8 +3,10 @@ from __future__ import annotations
 import pytest
 
 from eventide.operators import words
+from eventide.plans import behavior as behavior_plans
+from eventide.plans import orders as order_plans
 from eventide.plans import words as plans
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
     ("word_count_batch", plans.word_count_batch, plans.WORD_COUNT_BATCH_SQL),
@@ -52,3 +54,60 @@ def test_count_window_of_five(spark):
     toks = words.tokenize(df, keep=("line_id", "arrival_ts"))
     got = sorted(tuple(r) for r in words.count_windows(words.running_word_counts(toks), 5).collect())
     assert got == [("a", 1, 5, 4), ("a", 2, 5, 9)]
+
+MORE = [
+    ("word_count_clock_tumbling", plans.word_count_clock_tumbling, plans.WORD_COUNT_CLOCK_TUMBLING_SQL),
+    ("word_count_clock_session", plans.word_count_clock_session, plans.WORD_COUNT_CLOCK_SESSION_SQL),
+    ("ingest_behavior_log", behavior_plans.ingest_behavior_log, behavior_plans.INGEST_BEHAVIOR_LOG_SQL),
+    ("filter_page_views", behavior_plans.filter_page_views, behavior_plans.FILTER_PAGE_VIEWS_SQL),
+    ("page_views_running", behavior_plans.page_views_running, behavior_plans.PAGE_VIEWS_RUNNING_SQL),
+    ("page_views_labelled", behavior_plans.page_views_labelled, behavior_plans.PAGE_VIEWS_LABELLED_SQL),
+    ("unique_visitors_running", behavior_plans.unique_visitors_running, behavior_plans.UNIQUE_VISITORS_RUNNING_SQL),
+    ("page_views_hourly", behavior_plans.page_views_hourly, behavior_plans.PAGE_VIEWS_HOURLY_SQL),
+    ("top_items_hourly", behavior_plans.top_items_hourly, behavior_plans.TOP_ITEMS_HOURLY_SQL),
+    ("behavior_counts", behavior_plans.behavior_counts, behavior_plans.BEHAVIOR_COUNTS_SQL),
+    ("ingest_order_log", order_plans.ingest_order_log, order_plans.INGEST_ORDER_LOG_SQL),
+    ("ingest_receipt_log", order_plans.ingest_receipt_log, order_plans.INGEST_RECEIPT_LOG_SQL),
+    ("filter_pay_lines", order_plans.filter_pay_lines, order_plans.FILTER_PAY_LINES_SQL),
+    ("match_payments_receipts", order_plans.match_payments_receipts, order_plans.MATCH_PAYMENTS_RECEIPTS_SQL),
+    ("reconcile_payments", order_plans.reconcile_payments, order_plans.RECONCILE_PAYMENTS_SQL),
+    ("reconcile_time_bounded", order_plans.reconcile_time_bounded, order_plans.RECONCILE_TIME_BOUNDED_SQL),
+    ("unmatched_payments", order_plans.unmatched_payments, order_plans.UNMATCHED_PAYMENTS_SQL),
+    ("unmatched_receipts", order_plans.unmatched_receipts, order_plans.UNMATCHED_RECEIPTS_SQL),
+    ("order_pay_timeout", order_plans.order_pay_timeout, order_plans.ORDER_PAY_TIMEOUT_SQL),
+    ("receipts_by_channel", order_plans.receipts_by_channel, order_plans.RECEIPTS_BY_CHANNEL_SQL),
+    ("union_line_streams", order_plans.union_line_streams, order_plans.UNION_LINE_STREAMS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_queries_match_sql(spark, scale, name, query, sql):
+    folder = data_dir(scale)
+    assert_same_rows(query(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, scale):
+    folder = data_dir(scale)
+    words_exact = duck(folder).execute(plans.DISTINCT_WORDS_EXACT_SQL).fetchone()[0]
+    words_est = plans.distinct_words_approx(spark, folder).first()[0]
+    assert abs(words_est - words_exact) <= 0.05 * words_exact
+    uv_exact = duck(folder).execute(behavior_plans.UNIQUE_VISITORS_EXACT_SQL).fetchone()[0]
+    uv_est = behavior_plans.unique_visitors_approx(spark, folder).first()[0]
+    assert abs(uv_est - uv_exact) <= 0.05 * uv_exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_meet_bounds(spark, scale):
+    folder = data_dir(scale)
+    shares = {w: (c, s) for w, c, s in duck(folder).execute(plans.WORD_SHARES_SQL).fetchall()}
+    total = sum(c for c, _ in shares.values())
+    got = {r.word: r.est_cnt for r in plans.top_words_approx(spark, folder).collect()}
+    for word, (cnt, share) in shares.items():
+        if share >= 0.001:
+            assert word in got
+    for word, est in got.items():
+        cnt, share = shares[word]
+        assert share >= 0.0008
+        assert abs(est - cnt) <= 0.0002 * total
