@@ -73,12 +73,20 @@ def _fold(gap: int, delay: int):
 
 
 def segment_readings(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: int | None = None) -> DataFrame:
-    """Readings with ``m`` (global prior max ts) and ``segment``: the seq where the sensor's fold restarts."""
+    """Readings with ``m`` (global prior max ts) and ``segment``.
+
+    ``segment`` is the arrival bucket of the latest restart point at or before
+    the reading.  Every restart point closes all of the sensor's sessions, so
+    the readings of one ``(id, segment)`` group can be folded on their own;
+    grouping by bucket rather than by restart keeps groups few and large
+    enough to amortise the per-group cost, yet no larger than a bucket plus
+    the tail of one run without a restart.
+    """
     data = with_buckets(readings.select("seq", "id", "ts", "vc"), "seq", buckets)
     data = running(data, [], ["seq"], {"m": running_max(F.col("ts"))}, inclusive=False, bucket_col=BUCKET)
     data = running(data, ["id"], ["seq"], {"own_max": running_max(F.col("ts"))}, inclusive=False, bucket_col=BUCKET)
     restart = F.col("own_max").isNull() | (F.col("own_max") + F.lit(gap + delay) <= F.col("m"))
-    data = data.withColumn("restart", F.when(restart, F.col("seq")))
+    data = data.withColumn("restart", F.when(restart, F.col(BUCKET)))
     data = running(data, ["id"], ["seq"], {"segment": running_max(F.col("restart"))}, bucket_col=BUCKET)
     return data.select("seq", "id", "ts", "vc", "m", "segment")
 
