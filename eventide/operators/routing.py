@@ -39,3 +39,25 @@ def band_output(routed: DataFrame, label: str) -> DataFrame:
     if label == MEDIUM:
         return rows.select("seq", "id", "ts", "vc")
     return rows.select("seq", "id", "vc")
+
+
+BANDS = (LOW, MEDIUM, HIGH)
+
+
+def write_bands(routed: DataFrame, path: str) -> None:
+    """Write each band to its own destination ``path/<label>`` with its own columns."""
+    for label in BANDS:
+        band_output(routed, label).write.mode("overwrite").parquet(f"{path}/{label}")
+
+
+def read_bands(spark, path: str) -> DataFrame:
+    """Read the band outputs back as one table ``seq, label, id, ts, vc`` (ts null for low and high)."""
+    parts = []
+    for label in BANDS:
+        rows = spark.read.parquet(f"{path}/{label}")
+        ts = F.col("ts") if label == MEDIUM else F.lit(None).cast("bigint")
+        parts.append(rows.select("seq", F.lit(label).alias("label"), "id", ts.alias("ts"), "vc"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

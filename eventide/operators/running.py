@@ -104,29 +104,40 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def with_buckets(df: DataFrame, order_col: str, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
-    """Add ``name``: an ordered bucket index that never falls as ``order_col`` rises.
+def bucket_splits(df: DataFrame, order_col: str, buckets: int | None = None) -> list[float]:
+    """Split points that cut ``order_col`` into ``n`` ordered buckets of about equal size.
 
-    Boundaries are approximate quantiles of ``order_col`` computed in one
-    distributed aggregate; only the ``n - 1`` boundary values reach the driver.
-    Assignment runs in the JVM (a binary search per row).  Equal order values
-    always share a bucket.
+    The points are approximate quantiles from one distributed aggregate; only
+    the ``n - 1`` values reach the driver.
     """
     n = buckets or default_buckets(df)
     if n <= 1:
-        return df.withColumn(name, F.lit(0))
-    number = _order_number(df, order_col)
+        return [float("-inf"), float("inf")]
     fractions = [i / n for i in range(1, n)]
-    row = df.select(F.percentile_approx(number, fractions, max(10_000, 20 * n)).alias("q")).first()
+    row = df.select(F.percentile_approx(_order_number(df, order_col), fractions, max(10_000, 20 * n)).alias("q")).first()
     bounds = sorted({float(b) for b in (row["q"] or []) if b is not None})
-    if not bounds:
+    return [float("-inf"), *bounds, float("inf")]
+
+
+def assign_buckets(df: DataFrame, order_col: str, splits: list[float], name: str = BUCKET) -> DataFrame:
+    """Add ``name``: the index of the bucket of ``splits`` holding ``order_col`` (a JVM binary search)."""
+    if len(splits) <= 2:
         return df.withColumn(name, F.lit(0))
-    splits = [float("-inf"), *bounds, float("inf")]
     tmp = f"{name}_order"
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=name).transform(df.withColumn(tmp, number))
+    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=name).transform(
+        df.withColumn(tmp, _order_number(df, order_col))
+    )
     return bucketed.withColumn(name, F.col(name).cast("int")).drop(tmp)
 
 
+def with_buckets(df: DataFrame, order_col: str, buckets: int | None = None, name: str = BUCKET) -> DataFrame:
+    """Add ``name``: an ordered bucket index that never falls as ``order_col`` rises.
+
+    Equal order values always share a bucket.
+    """
+    return assign_buckets(df, order_col, bucket_splits(df, order_col, buckets), name)
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],

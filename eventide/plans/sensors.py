@@ -45,6 +45,13 @@ def sensor_range_split(spark: SparkSession, folder: str) -> DataFrame:
     return routing.route_by_range(sensor_readings(spark, folder))
 
 
+def sink_labelled_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three bands to separate destinations, each with its own columns, and read them back."""
+    out = fresh_dir(spark, "bands")
+    routing.write_bands(routing.route_by_range(sensor_readings(spark, folder)), out)
+    return routing.read_bands(spark, out)
+
+
 def sensor_running_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading: the sensor's first ``ts`` and its highest level so far."""
     return sensors.running_max_first_ts(sensor_readings(spark, folder))
@@ -125,6 +132,16 @@ WITH fields AS (
 
 INGEST_SENSOR_LOG_SQL = READINGS_SQL + "SELECT seq, id, ts, vc FROM readings"
 
+SINK_LABELLED_OUTPUTS_SQL = (
+    READINGS_SQL
+    + """SELECT seq,
+       CASE WHEN vc < 30 THEN 'low' WHEN vc > 70 THEN 'high' ELSE 'medium' END AS label,
+       id,
+       CASE WHEN vc BETWEEN 30 AND 70 THEN ts END AS ts,
+       vc
+FROM readings"""
+)
+
 ASSIGN_EVENT_TIME_SQL = READINGS_SQL + "SELECT seq, id, ts, make_timestamp(ts * 1000000) AS event_time FROM readings"
 
 SENSOR_RANGE_SPLIT_SQL = (

@@ -10,6 +10,7 @@ CASES = [
     ("ingest_sensor_log", plans.ingest_sensor_log, plans.INGEST_SENSOR_LOG_SQL),
     ("assign_event_time", plans.assign_event_time, plans.ASSIGN_EVENT_TIME_SQL),
     ("sensor_range_split", plans.sensor_range_split, plans.SENSOR_RANGE_SPLIT_SQL),
+    ("sink_labelled_outputs", plans.sink_labelled_outputs, plans.SINK_LABELLED_OUTPUTS_SQL),
     ("sensor_running_max", plans.sensor_running_max, plans.SENSOR_RUNNING_MAX_SQL),
     ("sensor_running_max_by", plans.sensor_running_max_by, plans.SENSOR_RUNNING_MAX_BY_SQL),
     ("sensor_running_reduce", plans.sensor_running_reduce, plans.SENSOR_RUNNING_REDUCE_SQL),
