@@ -31,41 +31,51 @@ from eventide.operators.running import BUCKET, running, running_max, with_bucket
 SESSION_SCHEMA = "id int, session_start bigint, session_end bigint, ts bigint, vc_sum bigint, readings bigint"
 
 
+def fold_rows(rows, open_: list[list], gap: int, delay: int) -> tuple[list[list], list[list]]:
+    """Fold ``(seq, ts, vc, m)`` rows of one sensor, in arrival order, onto its open sessions.
+
+    A session is ``[start, end, vc_sum, readings, first_seq, first_ts]``.
+    Returns the sessions closed on the way and those still open.
+    """
+    done: list[list] = []
+    for seq, ts, vc, m in rows:
+        seq, ts, vc = int(seq), int(ts), int(vc)
+        known = not pd.isna(m)
+        if known:
+            m = int(m)
+            still = []
+            for s in open_:
+                (done if s[1] + delay <= m else still).append(s)
+            open_ = still
+        touching = [s for s in open_ if s[0] <= ts + gap and s[1] >= ts]
+        if not touching:
+            if known and ts + gap + delay <= m:
+                continue
+            open_.append([ts, ts + gap, vc, 1, seq, ts])
+            continue
+        merged = [ts, ts + gap, vc, 1, seq, ts]
+        for s in touching:
+            merged[0] = min(merged[0], s[0])
+            merged[1] = max(merged[1], s[1])
+            merged[2] += s[2]
+            merged[3] += s[3]
+            if s[4] < merged[4]:
+                merged[4], merged[5] = s[4], s[5]
+        open_ = [s for s in open_ if not any(s is t for t in touching)] + [merged]
+    return done, open_
+
+
+def _rows_in_order(pdf: pd.DataFrame):
+    pdf = pdf.sort_values("seq")
+    return zip(pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy())
+
+
 def _fold(gap: int, delay: int):
     def fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
         sensor = int(key[0])
-        done: list[tuple] = []
-        open_: list[list] = []  # [start, end, vc_sum, readings, first_seq, first_ts]
-        for seq, ts, vc, m in zip(
-            pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy()
-        ):
-            seq, ts, vc = int(seq), int(ts), int(vc)
-            known = not pd.isna(m)
-            if known:
-                m = int(m)
-                still = []
-                for s in open_:
-                    (done if s[1] + delay <= m else still).append(s)
-                open_ = still
-            touching = [s for s in open_ if s[0] <= ts + gap and s[1] >= ts]
-            if not touching:
-                if known and ts + gap + delay <= m:
-                    continue
-                open_.append([ts, ts + gap, vc, 1, seq, ts])
-                continue
-            merged = [ts, ts + gap, vc, 1, seq, ts]
-            for s in touching:
-                merged[0] = min(merged[0], s[0])
-                merged[1] = max(merged[1], s[1])
-                merged[2] += s[2]
-                merged[3] += s[3]
-                if s[4] < merged[4]:
-                    merged[4], merged[5] = s[4], s[5]
-            open_ = [s for s in open_ if not any(s is t for t in touching)] + [merged]
-        done.extend(open_)
+        done, open_ = fold_rows(_rows_in_order(pdf), [], gap, delay)
         return pd.DataFrame(
-            [(sensor, s[0], s[1], s[5], s[2], s[3]) for s in done],
+            [(sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_],
             columns=["id", "session_start", "session_end", "ts", "vc_sum", "readings"],
         )
 

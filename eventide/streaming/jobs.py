@@ -26,6 +26,15 @@ from eventide.operators.reconcile import PAIR_COLUMNS
 TOKEN_ORDER = ("arrival_ts", "line_id", "pos")
 
 
+def union_lines(streams: dict[str, DataFrame]) -> DataFrame:
+    """Merge line streams of one type into one, tagged with their ``source``; duplicates stay."""
+    tagged = [df.select(F.lit(name).alias("source"), "seq", "line") for name, df in streams.items()]
+    out = tagged[0]
+    for part in tagged[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def word_totals(lines: DataFrame) -> DataFrame:
     """``word, cnt``: running total per word; emit in update mode."""
     return words.count_words(words.tokenize(lines, keep=()))
