@@ -47,9 +47,12 @@ def integer_field(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
-def parsed_fields(line: Column, fields: Sequence[tuple[str, str]]) -> tuple[list[Column], Column]:
-    """Typed columns for ``fields`` and a boolean column that says the line is well formed."""
-    parts = split_fields(line)
+def parsed_fields(parts: Column, fields: Sequence[tuple[str, str]]) -> tuple[list[Column], Column]:
+    """Typed columns for ``fields`` from the split ``parts``, and a boolean that says the line is well formed.
+
+    ``parts`` should be a column that holds ``split_fields(line)`` already
+    computed (see ``ingest.parse_log``), so the split runs once per line.
+    """
     typed: list[Column] = []
     checks: list[Column] = [F.size(parts) >= len(fields)]
     for pos, (name, dtype) in enumerate(fields):

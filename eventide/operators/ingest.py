@@ -23,19 +23,27 @@ from eventide.functions.parsing import (
     RECEIPT_FIELDS,
     SENSOR_FIELDS,
     parsed_fields,
+    split_fields,
 )
 
 VALID = "_valid"
+FIELDS = "_fields"
 STATUS = "status"
 OK = "ok"
 QUARANTINE = "quarantine"
 
 
 def parse_log(lines: DataFrame, fields: Sequence[tuple[str, str]], line_col: str = "line") -> DataFrame:
-    """All input columns except the line, the typed ``fields`` and a ``_valid`` flag."""
-    typed, valid = parsed_fields(F.col(line_col), fields)
+    """All input columns, the typed ``fields`` and a ``_valid`` flag.
+
+    The split of the line is produced by a one-element ``explode``: a generator
+    output is a column of its own, so the optimizer cannot inline the split
+    into every field and filter that uses it, and each line is split once.
+    """
     keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*keep, F.col(line_col), *typed, valid.alias(VALID))
+    split = lines.select(*keep, F.col(line_col), F.explode(F.array(split_fields(F.col(line_col)))).alias(FIELDS))
+    typed, valid = parsed_fields(F.col(FIELDS), fields)
+    return split.select(*keep, F.col(line_col), *typed, valid.alias(VALID))
 
 
 def well_formed(
