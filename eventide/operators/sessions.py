@@ -9,7 +9,7 @@ it is dropped when ``ts + gap + delay <= M(r)`` and otherwise opens a new
 session.  Closed sessions never reopen, so emitted sessions may overlap.
 
 The merge rule is sequential per sensor, so it runs as a grouped pandas
-function.  To keep a busy sensor from landing in one task, its readings are
+function over hash groups of ``(sensor, segment)``.  To keep a busy sensor from landing in one task, its readings are
 cut into *segments* at readings where every earlier session of the sensor is
 provably closed: when the sensor's largest earlier ``ts`` satisfies
 ``ts_max + gap + delay <= M(r)``, no earlier session can still be open, and the
@@ -70,14 +70,37 @@ def _rows_in_order(pdf: pd.DataFrame):
     return zip(pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy())
 
 
+SESSION_COLUMNS = ["id", "session_start", "session_end", "ts", "vc_sum", "readings"]
+
+
 def _fold(gap: int, delay: int):
     def fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         sensor = int(key[0])
         done, open_ = fold_rows(_rows_in_order(pdf), [], gap, delay)
-        return pd.DataFrame(
-            [(sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_],
-            columns=["id", "session_start", "session_end", "ts", "vc_sum", "readings"],
-        )
+        return pd.DataFrame([(sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_], columns=SESSION_COLUMNS)
+
+    return fold
+
+
+def _fold_groups(gap: int, delay: int):
+    """Fold every ``(id, segment)`` of one hash group; the segments are independent."""
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        out: list[tuple] = []
+        pdf = pdf.sort_values(["id", "segment", "seq"], kind="stable")
+        ids, segs = pdf["id"].to_numpy(), pdf["segment"].to_numpy()
+        cols = (pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy())
+        n, start = len(pdf), 0
+        while start < n:
+            end = start
+            while end < n and ids[end] == ids[start] and segs[end] == segs[start]:
+                end += 1
+            rows = zip(*(c[start:end] for c in cols))
+            done, open_ = fold_rows(rows, [], gap, delay)
+            sensor = int(ids[start])
+            out.extend((sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_)
+            start = end
+        return pd.DataFrame(out, columns=SESSION_COLUMNS)
 
     return fold
 
@@ -107,7 +130,9 @@ def event_sessions(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: i
     All sessions still open when the input ends are emitted too.
     """
     segmented = segment_readings(readings, gap, delay, buckets)
-    return segmented.groupBy("id", "segment").applyInPandas(_fold(gap, delay), SESSION_SCHEMA)
+    groups = 4 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    hashed = segmented.withColumn("_group", F.pmod(F.xxhash64("id", "segment"), F.lit(groups)))
+    return hashed.groupBy("_group").applyInPandas(_fold_groups(gap, delay), SESSION_SCHEMA)
 
 
 def fold_sessions(rows: Iterator[tuple[int, int, int, int, int | None]], gap: int = 5, delay: int = 2) -> list[tuple]:
