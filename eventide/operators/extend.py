@@ -53,9 +53,18 @@ def _hash_groups(df: DataFrame, key: Sequence[str], groups: int | None) -> DataF
     return df.withColumn(GROUP, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n)))
 
 
-def _per_key(pdf: pd.DataFrame, key: Sequence[str]):
-    by = list(key)
-    return pdf.drop(columns=[GROUP]).groupby(by if len(by) > 1 else by[0], sort=False, dropna=False)
+def _key_runs(pdf: pd.DataFrame, key: Sequence[str], order: Sequence[str]):
+    """Yield ``(records)`` of each key in one pass over the group sorted by key, then order."""
+    by = [*key, *order]
+    records = pdf.drop(columns=[GROUP]).sort_values(by, kind="stable").to_dict("records")
+    start = 0
+    while start < len(records):
+        first = tuple(records[start][k] for k in key)
+        end = start + 1
+        while end < len(records) and tuple(records[end][k] for k in key) == first:
+            end += 1
+        yield records[start:end]
+        start = end
 
 
 def map_rows(df: DataFrame, fn: Callable[..., pd.Series], returns: str, inputs: Sequence[str], name: str) -> DataFrame:
@@ -114,9 +123,9 @@ def fold_in_order(
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, part in _per_key(pdf, key):
+        for rows in _key_runs(pdf, key, order):
             acc = None
-            for row in part.sort_values(list(order), kind="stable").to_dict("records"):
+            for row in rows:
                 acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
                 out.append(acc)
         return pd.DataFrame(out, columns=names)
@@ -128,8 +137,12 @@ Handler = Callable[[Any, dict], tuple[Any, list[tuple]]]
 
 
 def _handle_rows(frame: pd.DataFrame, order: Sequence[str], state: Any, handlers: dict[str, Handler], side_col: str):
+    return _handle_records(frame.sort_values(list(order), kind="stable").to_dict("records"), state, handlers, side_col)
+
+
+def _handle_records(records: list[dict], state: Any, handlers: dict[str, Handler], side_col: str):
     out: list[tuple] = []
-    for row in frame.sort_values(list(order), kind="stable").to_dict("records"):
+    for row in records:
         state, rows = handlers[row[side_col]](state, row)
         out.extend(rows)
     return state, out
@@ -149,8 +162,8 @@ def keyed_process(
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple] = []
-        for _, part in _per_key(pdf, key):
-            _, rows = _handle_rows(part.assign(_side="x"), order, initial(), {"x": handler}, "_side")
+        for records in _key_runs(pdf.assign(_side="x"), key, order):
+            _, rows = _handle_records(records, initial(), {"x": handler}, "_side")
             out.extend(rows)
         return pd.DataFrame(out, columns=names)
 
@@ -209,8 +222,8 @@ def co_process(
         out: list[tuple] = []
         if both.empty:
             return pd.DataFrame(out, columns=names)
-        for _, part in _per_key(both, key):
-            _, rows = _handle_rows(part, order, initial(), {"left": on_left, "right": on_right}, "_side")
+        for records in _key_runs(both, key, order):
+            _, rows = _handle_records(records, initial(), {"left": on_left, "right": on_right}, "_side")
             out.extend(rows)
         return pd.DataFrame(out, columns=names)
 
