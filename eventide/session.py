@@ -26,14 +26,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     on the SparkContext).  Only when neither is set, as in a local session, a
     fresh folder is created and registered so later calls agree on it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
