@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start_seconds
 from eventide.operators.running import running, running_count, running_max, running_sum
+from eventide.session import cut_lineage
 
 ON_TIME, LATE_ACCEPTED, TOO_LATE = "on_time", "late_accepted", "too_late"
 
@@ -54,8 +55,13 @@ def trace_watermark(readings: DataFrame, delay_ms: int = 2000) -> DataFrame:
 
 
 def classify(readings: DataFrame, size_s: int = 5, delay_s: int = 2, lateness_s: int = 2) -> DataFrame:
-    """Readings with ``window_start``, ``window_end``, ``m`` and ``class``."""
-    with_m = with_prior_max(readings)
+    """Readings with ``window_start``, ``window_end``, ``m`` and ``class``.
+
+    The result is written to the checkpoint folder: several outputs (firings,
+    first readings, late rows) read it, and each would otherwise recompute the
+    running maximum over the whole log.
+    """
+    with_m = cut_lineage(with_prior_max(readings))
     start = window_start_seconds(F.col("ts"), size_s)
     end = start + F.lit(size_s)
     cls = (

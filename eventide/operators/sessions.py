@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.running import BUCKET, running, running_max, with_buckets
+from eventide.session import cut_lineage
 
 SESSION_SCHEMA = "id int, session_start bigint, session_end bigint, ts bigint, vc_sum bigint, readings bigint"
 
@@ -118,6 +119,7 @@ def segment_readings(readings: DataFrame, gap: int = 5, delay: int = 2, buckets:
     data = with_buckets(readings.select("seq", "id", "ts", "vc"), "seq", buckets)
     data = running(data, [], ["seq"], {"m": running_max(F.col("ts"))}, inclusive=False, bucket_col=BUCKET)
     data = running(data, ["id"], ["seq"], {"own_max": running_max(F.col("ts"))}, inclusive=False, bucket_col=BUCKET)
+    data = cut_lineage(data)
     restart = F.col("own_max").isNull() | (F.col("own_max") + F.lit(gap + delay) <= F.col("m"))
     data = data.withColumn("restart", F.when(restart, F.col(BUCKET)))
     data = running(data, ["id"], ["seq"], {"segment": running_max(F.col("restart"))}, bucket_col=BUCKET)

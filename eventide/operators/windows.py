@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_label, window_start_ts
 from eventide.operators.running import BUCKET, running, running_max, with_buckets
+from eventide.session import cut_lineage
 
 
 def tumbling_counts(rows: DataFrame, key: str, size_s: int = 5, time_col: str = "arrival_ts") -> DataFrame:
@@ -40,6 +41,7 @@ def session_counts(rows: DataFrame, key: str, gap_s: int = 5, time_col: str = "a
     per_time = rows.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("n"))
     data = with_buckets(per_time, time_col)
     data = running(data, [key], [time_col], {"prev": running_max(F.col(time_col))}, inclusive=False, bucket_col=BUCKET)
+    data = cut_lineage(data)
     opens = F.col("prev").isNull() | (
         F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("prev")) > F.lit(gap_s * 1_000_000)
     )

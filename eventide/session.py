@@ -38,3 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root, for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used between chained passes that would otherwise recompute the whole
+    upstream plan for every downstream use (and after an executor loss).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
