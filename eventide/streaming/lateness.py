@@ -74,8 +74,12 @@ def _mark_after(readings: DataFrame, seed: DataFrame) -> DataFrame:
 
 def window_batch(
     readings: DataFrame, mark: DataFrame, state: DataFrame, size_s: int, delay_s: int, lateness_s: int
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """One micro-batch of windowed sums: (firings, too-late rows, new state, new mark)."""
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """One micro-batch of windowed sums: (firings, too-late rows, new state, new mark, classified rows).
+
+    The classified rows of the batch are cached because four outputs read
+    them; release them with ``unpersist`` once the outputs are written.
+    """
     with_m = _seeded_prior_max(readings, mark)
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_s))
     c = with_m.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + F.lit(size_s))
@@ -85,7 +89,7 @@ def window_batch(
         .when(F.col("m") < end + F.lit(delay_s + lateness_s), F.lit(lateness.LATE_ACCEPTED))
         .otherwise(F.lit(lateness.TOO_LATE))
     )
-    c = c.withColumn("class", cls)
+    c = c.withColumn("class", cls).persist()
     m_end = _mark_after(readings, mark)
 
     keys = ["id", "window_start", "window_end"]
@@ -145,7 +149,7 @@ def window_batch(
         .drop("m_end")
     )
     too_late = c.filter(F.col("class") == lateness.TOO_LATE).select("seq", "id", "ts", "vc", "window_start")
-    return firings, too_late, new_state, m_end
+    return firings, too_late, new_state, m_end, c
 
 
 def windows_with_lateness(
@@ -158,11 +162,14 @@ def windows_with_lateness(
         readings = ingest.readings(batch.select("seq", "line")).persist()
         try:
             mark, state = _previous(spark, root, batch_id)
-            firings, too_late, new_state, m_end = window_batch(readings, mark, state, size_s, delay_s, lateness_s)
+            firings, too_late, new_state, m_end, classified = window_batch(
+                readings, mark, state, size_s, delay_s, lateness_s
+            )
             firings.write.mode("overwrite").parquet(f"{root}/result/batch={batch_id}")
             too_late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
             new_state.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
             m_end.write.mode("overwrite").parquet(f"{root}/mark/batch={batch_id}")
+            classified.unpersist()
         finally:
             readings.unpersist()
 
