@@ -88,6 +88,20 @@ def receipts_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reconcile_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment channel: matched pairs, receipts before / after the payment and the time gap range."""
+    pairs = match_payments_receipts(spark, folder)
+    gap = F.col("receipt_time") - F.col("pay_time")
+    return pairs.groupBy("pay_channel").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(gap < 0, 1)).alias("receipt_first"),
+        F.count(F.when(gap >= 0, 1)).alias("payment_first"),
+        F.min(gap).alias("gap_min_s"),
+        F.max(gap).alias("gap_max_s"),
+        F.avg(gap).alias("gap_avg_s"),
+    )
+
+
 def union_line_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw logs as one line table tagged with their source; duplicates stay."""
     orders = read_table(spark, folder, "order_log").select(F.lit("order_log").alias("source"), "seq", "line")
@@ -205,3 +219,13 @@ SELECT 'order_log' AS source, seq, line FROM order_log
 UNION ALL
 SELECT 'receipt_log' AS source, seq, line FROM receipt_log
 """
+
+RECONCILE_LATENCY_SQL = (
+    ORDERS_SQL
+    + """, pairs AS (SELECT r.pay_channel, r.receipt_time - p.pay_time AS gap FROM pays p JOIN rcpts r ON p.tx_id = r.tx_id)
+SELECT pay_channel, count(*)::BIGINT AS pairs,
+       count(*) FILTER (WHERE gap < 0)::BIGINT AS receipt_first,
+       count(*) FILTER (WHERE gap >= 0)::BIGINT AS payment_first,
+       min(gap) AS gap_min_s, max(gap) AS gap_max_s, avg(gap)::DOUBLE AS gap_avg_s
+FROM pairs GROUP BY pay_channel"""
+)

@@ -113,6 +113,37 @@ def sensor_sessions_custom_watermark(
     return sessions.event_sessions(sensor_readings(spark, folder), gap_s, delay_s)
 
 
+def sensor_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and event-time hour: readings, lowest, highest and mean level, and readings per band."""
+    r = sensor_readings(spark, folder)
+    hour = r.ts - F.pmod(r.ts, F.lit(3600))
+    label = routing.band(F.col("vc"))
+    stats = r.groupBy("id", hour.alias("hs")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("vc").alias("vc_min"),
+        F.max("vc").alias("vc_max"),
+        F.avg("vc").alias("vc_avg"),
+        F.count(F.when(label == routing.LOW, 1)).alias("low"),
+        F.count(F.when(label == routing.MEDIUM, 1)).alias("medium"),
+        F.count(F.when(label == routing.HIGH, 1)).alias("high"),
+    )
+    return stats.select(
+        "id", F.timestamp_seconds("hs").alias("window_start"), "readings", "vc_min", "vc_max", "vc_avg", "low", "medium", "high"
+    )
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: readings, accepted-late and too-late readings, and how far behind the watermark they came."""
+    c = lateness.classify(sensor_readings(spark, folder), WINDOW_S, DELAY_S, LATENESS_S)
+    behind = F.when(F.col("class") != lateness.ON_TIME, F.col("m") - F.col("ts"))
+    return c.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("class") == lateness.LATE_ACCEPTED, 1)).alias("late_accepted"),
+        F.count(F.when(F.col("class") == lateness.TOO_LATE, 1)).alias("too_late"),
+        F.max(behind).alias("max_behind_s"),
+    )
+
+
 # Parsed readings in SQL: split at commas after dropping trailing commas; the
 # first three fields must be a sign and ASCII digits that fit int, bigint, int.
 READINGS_SQL = """
@@ -238,3 +269,22 @@ SELECT f.id, f.ws AS window_start, f.ws + 5 AS window_end, f.firing::INTEGER AS
        f.vc_sum::BIGINT AS vc_sum
 FROM all_firings f JOIN firsts x ON f.id = x.id AND f.ws = x.ws"""
 )
+
+SENSOR_HOURLY_STATS_SQL = (
+    READINGS_SQL
+    + """SELECT id, make_timestamp((ts - (((ts % 3600) + 3600) % 3600)) * 1000000) AS window_start,
+       count(*)::BIGINT AS readings, min(vc) AS vc_min, max(vc) AS vc_max, avg(vc)::DOUBLE AS vc_avg,
+       count(*) FILTER (WHERE vc < 30)::BIGINT AS low,
+       count(*) FILTER (WHERE vc BETWEEN 30 AND 70)::BIGINT AS medium,
+       count(*) FILTER (WHERE vc > 70)::BIGINT AS high
+FROM readings GROUP BY id, ts - (((ts % 3600) + 3600) % 3600)"""
+)
+
+LATE_ARRIVAL_PROFILE_SQL = (
+    PRIOR_MAX_SQL
+    + """SELECT id, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE class = 'late_accepted')::BIGINT AS late_accepted,
+       count(*) FILTER (WHERE class = 'too_late')::BIGINT AS too_late,
+       max(CASE WHEN class <> 'on_time' THEN m - ts END) AS max_behind_s
+FROM classified GROUP BY id"""
+)

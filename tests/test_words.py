@@ -72,6 +72,7 @@ MORE = [
     ("match_payments_receipts", order_plans.match_payments_receipts, order_plans.MATCH_PAYMENTS_RECEIPTS_SQL),
     ("reconcile_payments", order_plans.reconcile_payments, order_plans.RECONCILE_PAYMENTS_SQL),
     ("reconcile_time_bounded", order_plans.reconcile_time_bounded, order_plans.RECONCILE_TIME_BOUNDED_SQL),
+    ("reconcile_latency", order_plans.reconcile_latency, order_plans.RECONCILE_LATENCY_SQL),
     ("unmatched_payments", order_plans.unmatched_payments, order_plans.UNMATCHED_PAYMENTS_SQL),
     ("unmatched_receipts", order_plans.unmatched_receipts, order_plans.UNMATCHED_RECEIPTS_SQL),
     ("order_pay_timeout", order_plans.order_pay_timeout, order_plans.ORDER_PAY_TIMEOUT_SQL),
