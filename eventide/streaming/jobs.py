@@ -113,24 +113,36 @@ def _ordered(batches: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFr
     return frame.sort_values(list(order), kind="stable")
 
 
+def sorted_columns(batches: Iterator[pd.DataFrame], order: Sequence[str], columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """The key's rows of one micro-batch as numpy columns sorted by ``order``.
+
+    Works on numpy arrays rather than pandas operations because the function
+    runs once per key per micro-batch, where pandas' fixed cost would dominate.
+    """
+    frames = list(batches)
+    raw = {c: np.concatenate([f[c].to_numpy() for f in frames]) for c in set(order) | set(columns)}
+    keys = [raw[c].astype("int64") if raw[c].dtype.kind == "M" else raw[c] for c in reversed(list(order))]
+    idx = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
+    return {c: raw[c][idx] for c in columns}
+
+
 def _token_counter(order: Sequence[str], every: int | None):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = _ordered(batches, order)
+        cols = sorted_columns(batches, order, ("line_id", "pos"))
+        n = len(cols["line_id"])
         before = int(state.get[0]) if state.exists else 0
-        counts = before + np.arange(1, len(frame) + 1, dtype="int64")
-        state.update((before + len(frame),))
+        counts = before + np.arange(1, n + 1, dtype="int64")
+        state.update((before + n,))
         if every is None:
-            yield pd.DataFrame(
-                {"line_id": frame["line_id"], "pos": frame["pos"], "word": frame["word"], "cnt": counts}
-            )
+            yield pd.DataFrame({"line_id": cols["line_id"], "pos": cols["pos"], "word": key[0], "cnt": counts})
         else:
             full = counts % every == 0
             yield pd.DataFrame(
                 {
-                    "word": frame["word"][full].to_numpy(),
+                    "word": key[0],
                     "group_no": counts[full] // every,
                     "cnt": np.full(int(full.sum()), every, dtype="int64"),
-                    "last_line_id": frame["line_id"][full].to_numpy(),
+                    "last_line_id": cols["line_id"][full],
                 }
             )
 
