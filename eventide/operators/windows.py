@@ -38,7 +38,7 @@ def session_counts(rows: DataFrame, key: str, gap_s: int = 5, time_col: str = "a
     the bucketed running aggregate, so a hot key is split across tasks rather
     than sorted in one.
     """
-    per_time = rows.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("n"))
+    per_time = cut_lineage(rows.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("n")))
     data = with_buckets(per_time, time_col)
     data = running(data, [key], [time_col], {"prev": running_max(F.col(time_col))}, inclusive=False, bucket_col=BUCKET)
     data = cut_lineage(data)
