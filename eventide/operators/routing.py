@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +46,18 @@ BANDS = (LOW, MEDIUM, HIGH)
 
 
 def write_bands(routed: DataFrame, path: str) -> None:
-    """Write each band to its own destination ``path/<label>`` with its own columns."""
-    for label in BANDS:
-        band_output(routed, label).write.mode("overwrite").parquet(f"{path}/{label}")
+    """Write each band to its own destination ``path/<label>`` with its own columns.
+
+    The routed rows are kept on the executors' disks for the three writes, so
+    the log is scanned and parsed once; a lost block is recomputed from the
+    plan.
+    """
+    routed = routed.persist(StorageLevel.DISK_ONLY)
+    try:
+        for label in BANDS:
+            band_output(routed, label).write.mode("overwrite").parquet(f"{path}/{label}")
+    finally:
+        routed.unpersist()
 
 
 def read_bands(spark, path: str) -> DataFrame:
