@@ -75,3 +75,25 @@ def behavior_counts(behavior_rows: DataFrame) -> DataFrame:
     return behavior_rows.groupBy("behavior").agg(
         F.count(F.lit(1)).alias("cnt"), F.countDistinct("user_id").alias("users")
     )
+
+
+def funnel(behavior_rows: DataFrame) -> DataFrame:
+    """Per user: first view, cart and buy in arrival order, and whether each step followed the previous one.
+
+    One partial aggregate per user, so a user with a tenth of all rows costs
+    no more than any other.
+    """
+    def first(behavior: str) -> F.Column:
+        return F.min(F.when(F.col("behavior") == F.lit(behavior), F.col("seq")))
+
+    firsts = behavior_rows.groupBy("user_id").agg(
+        first(PAGE_VIEW).alias("first_view_seq"), first("cart").alias("first_cart_seq"), first("buy").alias("first_buy_seq")
+    )
+    return firsts.select(
+        "user_id",
+        "first_view_seq",
+        "first_cart_seq",
+        "first_buy_seq",
+        F.coalesce(F.col("first_cart_seq") > F.col("first_view_seq"), F.lit(False)).alias("viewed_then_carted"),
+        F.coalesce(F.col("first_buy_seq") > F.col("first_cart_seq"), F.lit(False)).alias("carted_then_bought"),
+    )

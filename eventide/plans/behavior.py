@@ -75,6 +75,11 @@ def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.behavior_counts(behavior_rows(spark, folder))
 
 
+def user_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: first page view, cart and buy in arrival order and the step-to-step conversion."""
+    return traffic.funnel(behavior_rows(spark, folder))
+
+
 # Parsed behaviour rows in SQL (fields 1, 2, 5 bigint, field 3 int, field 4 kept as is).
 BEHAVIOR_SQL = """
 WITH fields AS (
@@ -138,3 +143,18 @@ BEHAVIOR_COUNTS_SQL = (
 
 # Exact number of distinct page-viewing users: the value the estimate approximates.
 UNIQUE_VISITORS_EXACT_SQL = BEHAVIOR_SQL + "SELECT count(DISTINCT user_id)::DOUBLE AS uv_estimate FROM views"
+
+USER_FUNNEL_SQL = (
+    BEHAVIOR_SQL
+    + """, firsts AS (
+  SELECT user_id,
+         min(CASE WHEN behavior = 'pv' THEN seq END) AS first_view_seq,
+         min(CASE WHEN behavior = 'cart' THEN seq END) AS first_cart_seq,
+         min(CASE WHEN behavior = 'buy' THEN seq END) AS first_buy_seq
+  FROM behaviors GROUP BY user_id
+)
+SELECT user_id, first_view_seq, first_cart_seq, first_buy_seq,
+       coalesce(first_cart_seq > first_view_seq, false) AS viewed_then_carted,
+       coalesce(first_buy_seq > first_cart_seq, false) AS carted_then_bought
+FROM firsts"""
+)

@@ -65,6 +65,7 @@ MORE = [
     ("unique_visitors_running", behavior_plans.unique_visitors_running, behavior_plans.UNIQUE_VISITORS_RUNNING_SQL),
     ("page_views_hourly", behavior_plans.page_views_hourly, behavior_plans.PAGE_VIEWS_HOURLY_SQL),
     ("top_items_hourly", behavior_plans.top_items_hourly, behavior_plans.TOP_ITEMS_HOURLY_SQL),
+    ("user_funnel", behavior_plans.user_funnel, behavior_plans.USER_FUNNEL_SQL),
     ("behavior_counts", behavior_plans.behavior_counts, behavior_plans.BEHAVIOR_COUNTS_SQL),
     ("ingest_order_log", order_plans.ingest_order_log, order_plans.INGEST_ORDER_LOG_SQL),
     ("ingest_receipt_log", order_plans.ingest_receipt_log, order_plans.INGEST_RECEIPT_LOG_SQL),
