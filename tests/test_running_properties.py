@@ -96,3 +96,37 @@ def test_hot_key_is_split_across_buckets(spark, buckets):
     got = {r.seq: r.n for r in out.collect()}
     hot = [i for i in range(300) if i % 3]
     assert [got[i] for i in hot] == list(range(1, len(hot) + 1))
+
+
+READINGS = st.lists(
+    st.tuples(st.sampled_from([1, 2, 7, 7, 7]), st.integers(0, 60), st.integers(0, 100)),
+    min_size=1,
+    max_size=50,
+)
+
+
+def sessions_model(rows, gap, delay):
+    """Row at a time over all sensors, with M over earlier arrivals of every sensor."""
+    from eventide.operators.sessions import fold_sessions
+
+    per_sensor: dict[int, list] = {}
+    m = None
+    for seq, (sensor, ts, vc) in enumerate(rows):
+        per_sensor.setdefault(sensor, []).append((seq, sensor, ts, vc, m))
+        m = ts if m is None else max(m, ts)
+    out = []
+    for items in per_sensor.values():
+        out.extend(fold_sessions(items, gap, delay))
+    return sorted(out)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=READINGS, buckets=st.integers(1, 6), gap=st.integers(1, 6), delay=st.integers(0, 4))
+def test_segmented_sessions_match_model(spark, rows, buckets, gap, delay):
+    from eventide.operators.sessions import event_sessions
+
+    df = spark.createDataFrame(
+        [(seq, sensor, ts, vc) for seq, (sensor, ts, vc) in enumerate(rows)], "seq long, id int, ts long, vc int"
+    )
+    got = sorted(tuple(int(v) for v in r) for r in event_sessions(df, gap, delay, buckets).collect())
+    assert got == sessions_model(rows, gap, delay)
