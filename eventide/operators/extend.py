@@ -265,3 +265,61 @@ def process_windows(
         return pd.DataFrame(out, columns=names)
 
     return windowed.groupBy(GROUP).applyInPandas(run, schema)
+
+
+def fold_in_order_stream(
+    stream: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[dict, dict], dict],
+    schema: str,
+) -> DataFrame:
+    """The streaming form of ``fold_in_order``: the last result per key is kept in the checkpoint."""
+    names = [part.strip().split()[0] for part in schema.split(",")]
+
+    def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="stable")
+        acc = dict(zip(names, state.get)) if state.exists else None
+        out = []
+        for row in frame.to_dict("records"):
+            acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
+            out.append(acc)
+        if acc is not None:
+            state.update(tuple(acc[n] for n in names))
+        yield pd.DataFrame(out, columns=names)
+
+    return stream.groupBy(*key).applyInPandasWithState(run, schema, schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def process_windows_stream(
+    stream: DataFrame,
+    key: str,
+    time_col: str,
+    size_s: int,
+    fn: Callable[[Any, pd.Timestamp, pd.Timestamp, pd.DataFrame], list[tuple]],
+    schema: str,
+    delay_s: int = 0,
+) -> DataFrame:
+    """The streaming form of ``process_windows``: each (key, window) is handed to ``fn`` once it closes.
+
+    Rows are gathered per window with ``collect_list`` (state bounded by one
+    window's rows) and released in append mode when the watermark on
+    ``time_col`` passes the window end.
+    """
+    names = [part.strip().split()[0] for part in schema.split(",")]
+    value_cols = [c for c in stream.columns if c != key]
+    windows = (
+        stream.withWatermark(time_col, f"{delay_s} seconds")
+        .groupBy(key, F.window(time_col, f"{size_s} seconds"))
+        .agg(F.collect_list(F.struct(*value_cols)).alias("rows"))
+        .select(key, F.col("window.start").alias("_start"), F.col("window.end").alias("_end"), "rows")
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out: list[tuple] = []
+            for k, start, end, rows in zip(batch[key], batch["_start"], batch["_end"], batch["rows"]):
+                out.extend(fn(k, pd.Timestamp(start), pd.Timestamp(end), pd.DataFrame(list(rows), columns=value_cols)))
+            yield pd.DataFrame(out, columns=names)
+
+    return windows.mapInPandas(run, schema)

@@ -67,6 +67,61 @@ def sensor_maxima(sensor_lines: DataFrame) -> DataFrame:
     )
 
 
+def sensor_max_by(sensor_lines: DataFrame) -> DataFrame:
+    """Per sensor: the earliest reading holding the highest level so far (``id, ts, vc, max_seq``); update mode."""
+    readings = ingest.readings(sensor_lines)
+    best = F.max(F.struct(F.col("vc").alias("vc"), (-F.col("seq")).alias("neg_seq"), F.col("ts").alias("ts")))
+    return readings.groupBy("id").agg(best.alias("b")).select(
+        "id", F.col("b.ts").alias("ts"), F.col("b.vc").alias("vc"), (-F.col("b.neg_seq")).alias("max_seq")
+    )
+
+
+def sensor_latest(sensor_lines: DataFrame) -> DataFrame:
+    """Per sensor: the latest reading's ``ts`` and the highest level so far (``id, ts, vc_max``); update mode."""
+    readings = ingest.readings(sensor_lines)
+    return readings.groupBy("id").agg(F.max_by("ts", "seq").alias("ts"), F.max("vc").alias("vc_max"))
+
+
+def watermark_trace(sensor_lines: DataFrame, delay_ms: int = 2000) -> DataFrame:
+    """One row ``watermark_ms``: the largest event time so far minus ``delay_ms``; update mode."""
+    readings = ingest.readings(sensor_lines)
+    return readings.groupBy().agg((F.max("ts") * 1000 - F.lit(delay_ms)).alias("watermark_ms"))
+
+
+def matched_pairs(order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    """Every (payment, receipt) pair with equal ``tx_id`` from two streams; append mode.
+
+    A stream-stream inner join: Spark keeps both sides in state and emits a
+    pair as soon as its second row arrives.  Without watermarks nothing
+    expires, as the pairing rule requires.
+    """
+    return reconcile.match_all(reconcile.payments(order_lines), reconcile.receipt_rows(receipt_lines))
+
+
+def native_window_sums(sensor_lines: DataFrame, size_s: int = 5, delay_s: int = 2) -> DataFrame:
+    """Per sensor and event-time window: first-arrived ``ts`` and ``vc_sum``, with Spark's own watermark.
+
+    Append mode writes a window once the watermark (largest event time of the
+    previous micro-batch minus ``delay_s``) passes its end and drops rows that
+    arrive after that.  Spark's watermark moves per micro-batch, so which rows
+    count as late depends on batch boundaries; ``eventide.streaming.lateness``
+    gives the per-row rule with allowed lateness.
+    """
+    readings = ingest.readings(sensor_lines).withColumn("event_time", F.timestamp_seconds("ts"))
+    sums = (
+        readings.withWatermark("event_time", f"{delay_s} seconds")
+        .groupBy("id", F.window("event_time", f"{size_s} seconds"))
+        .agg(F.min_by("ts", "seq").alias("ts"), F.sum("vc").cast("bigint").alias("vc_sum"))
+    )
+    return sums.select(
+        "id",
+        F.unix_seconds(F.col("window.start")).alias("window_start"),
+        F.unix_seconds(F.col("window.end")).alias("window_end"),
+        "ts",
+        "vc_sum",
+    )
+
+
 def routed_readings(sensor_lines: DataFrame, low: int = 30, high: int = 70) -> DataFrame:
     """Readings tagged low / medium / high; write with ``sinks.labelled_tables`` and ``band_outputs``."""
     return routing.route_by_range(ingest.readings(sensor_lines), low, high)

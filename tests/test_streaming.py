@@ -79,3 +79,97 @@ def test_event_sessions_across_micro_batches(spark):
     stream_lateness.finish_sessions(spark, work)
     got = sorted(tuple(r) for r in stream_lateness.read_sessions(spark, work).collect())
     assert got == [(1, 6, 24, 10, 31, 5)]
+
+
+def _run_sensor_job(spark, rows_parts, build, mode="update"):
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    landing, out, chk = f"{root}/landing", f"{root}/out", f"{root}/chk"
+    for i, rows in enumerate(rows_parts):
+        _land(spark, rows, sources.LOG_SCHEMA, landing, f"part{i}")
+        stream = sources.log_stream(spark, landing, sources.LOG_SCHEMA)
+        writer = sinks.upsert_table(build(stream), out, chk) if mode == "update" else sinks.append_table(
+            build(stream), out, chk
+        )
+        sinks.run_until_drained(writer)
+    return out
+
+
+def test_streaming_rolling_aggregates(spark):
+    lines = ["1,10,20", "1,12,50", "2,11,7", "1,11,50", "1,15,30"]
+    rows = [(seq, None, None, line) for seq, line in enumerate(lines, start=1)]
+    out = _run_sensor_job(spark, [rows[:2], rows[2:]], jobs.sensor_max_by)
+    got = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["id"]).collect())
+    assert got == [(1, 12, 50, 2), (2, 11, 7, 3)]
+    out = _run_sensor_job(spark, [rows[:2], rows[2:]], jobs.sensor_latest)
+    got = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["id"]).collect())
+    assert got == [(1, 15, 50), (2, 11, 7)]
+    out = _run_sensor_job(spark, [rows[:2], rows[2:]], jobs.watermark_trace)
+    assert [r.watermark_ms for r in sinks.read_upserted(spark, out, []).collect()] == [13000]
+
+
+def test_streaming_fold_and_window_hooks(spark):
+    from eventide.operators import extend
+
+    lines = ["1,10,20", "1,12,50", "2,11,7", "1,11,50", "1,15,30"]
+    rows = [(seq, None, None, line) for seq, line in enumerate(lines, start=1)]
+
+    def keep_highest(prev, row):
+        return {"seq": row["seq"], "id": row["id"], "ts": row["ts"], "vc": max(prev["vc"], row["vc"])}
+
+    def fold(stream):
+        from eventide.operators import ingest
+
+        return extend.fold_in_order_stream(
+            ingest.readings(stream), ["id"], ["seq"], keep_highest, "seq bigint, id int, ts bigint, vc int"
+        )
+
+    out = _run_sensor_job(spark, [rows[:2], rows[2:]], fold, mode="append")
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 1, 10, 20), (2, 1, 12, 50), (3, 2, 11, 7), (4, 1, 11, 50), (5, 1, 15, 50)]
+
+
+def test_stream_stream_pairs_never_expire(spark):
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    out, chk = f"{root}/out", f"{root}/chk"
+    # Made-up order and receipt lines; the receipt for t2 arrives one batch after its payment.
+    orders = [(1, None, None, "7,pay,t1,100"), (2, None, None, "8,pay,t2,101"), (5, None, None, "9,pay,t1,102")]
+    rcpts = [(3, None, None, "t1,card,99"), (4, None, None, "t3,bank,98"), (6, None, None, "t2,card,120")]
+    parts = [(orders[:2], rcpts[:1]), (orders[2:], rcpts[1:])]
+    for i, (o, r) in enumerate(parts):
+        _land(spark, o, sources.LOG_SCHEMA, f"{root}/orders", f"part{i}")
+        _land(spark, r, sources.LOG_SCHEMA, f"{root}/receipts", f"part{i}")
+        o_stream = sources.log_stream(spark, f"{root}/orders", sources.LOG_SCHEMA)
+        r_stream = sources.log_stream(spark, f"{root}/receipts", sources.LOG_SCHEMA)
+        sinks.run_until_drained(sinks.append_table(jobs.matched_pairs(o_stream, r_stream), out, chk))
+    got = sorted((r.pay_seq, r.receipt_seq) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 3), (2, 6), (5, 3)]
+
+
+def test_window_process_stream_closes_windows(spark):
+    from eventide.operators import extend, words
+
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    landing, out, chk = f"{root}/landing", f"{root}/out", f"{root}/chk"
+    schema = sources.WORD_LINES_SCHEMA
+    import datetime
+
+    t0 = datetime.datetime(2024, 6, 3, 0, 0, 1)
+    rows = [(1, "f", 1, t0, "a b"), (2, "f", 2, t0 + datetime.timedelta(seconds=3), "a"),
+            (3, "f", 3, t0 + datetime.timedelta(seconds=7), "b"),
+            (4, None, None, datetime.datetime(2100, 1, 1), "end")]
+
+    # The last row moves the watermark far ahead; its own window never closes.
+    def label(word, start, end, frame):
+        return [(word, start, end, len(frame))]
+
+    for i, part in enumerate([rows[:2], rows[2:]]):
+        _land(spark, part, schema, landing, f"part{i}")
+        toks = words.tokenize(sources.log_stream(spark, landing, schema), keep=("arrival_ts",))
+        job = extend.process_windows_stream(
+            toks.select("word", "arrival_ts"), "word", "arrival_ts", 5, label,
+            "word string, window_start timestamp, window_end timestamp, cnt bigint",
+        )
+        sinks.run_until_drained(sinks.append_table(job, out, chk))
+        sinks.run_until_drained(sinks.append_table(job, out, chk))
+    got = sorted((r.word, r.window_start.second, r.cnt) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 0, 2), ("b", 0, 1), ("b", 5, 1)]
