@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import BEHAVIOR_FIELDS
 from eventide.operators import ingest, sketches, traffic
-from eventide.session import fresh_dir, use_utc
+from eventide.session import fresh_dir, use_utc, write_result
 from eventide.sources.tables import read_log_lines
 
 
@@ -40,19 +40,19 @@ def filter_page_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
-    """Running page-view count after every page view."""
-    return traffic.running_page_views(page_view_rows(spark, folder))
+    """Running page-view count after every page view, written to a result table."""
+    return write_result(traffic.running_page_views(page_view_rows(spark, folder)), "page-views-running")
 
 
 def page_views_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Running page-view count after every page view, labelled ``'PV'``."""
+    """Running page-view count after every page view, labelled ``'PV'``, written to a result table."""
     counts = traffic.running_page_views(page_view_rows(spark, folder))
-    return counts.select("seq", F.lit("PV").alias("label"), "pv_count")
+    return write_result(counts.select("seq", F.lit("PV").alias("label"), "pv_count"), "page-views-labelled")
 
 
 def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:
-    """Running distinct page-viewing users, one row at each user's first page view."""
-    return traffic.running_unique_visitors(page_view_rows(spark, folder))
+    """Running distinct page-viewing users, one row at each user's first page view, written to a result table."""
+    return write_result(traffic.running_unique_visitors(page_view_rows(spark, folder)), "unique-visitors-running")
 
 
 def unique_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import window_label as format_label
 from eventide.functions.time import window_start_ts
 from eventide.operators import sketches, windows, words
-from eventide.session import use_utc
+from eventide.session import use_utc, write_result
 from eventide.sources.tables import read_table
 
 
@@ -33,8 +33,8 @@ def project_unit_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Final number of occurrences of each word over all lines."""
-    return words.count_words(tokenize_words(spark, folder))
+    """Final number of occurrences of each word over all lines, written to a result table."""
+    return write_result(words.count_words(tokenize_words(spark, folder)), "word-count")
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +45,13 @@ def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words with their counts and ranks."""
-    return words.top_words(word_count_batch(spark, folder), k)
+    return words.top_words(words.count_words(tokenize_words(spark, folder)), k)
 
 
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
-    """Every token in arrival order with its word's running count."""
+    """Every token in arrival order with its word's running count, written to a result table."""
     toks = words.tokenize(_lines(spark, folder), keep=("line_id", "arrival_ts"))
-    return words.running_word_counts(toks).select("line_id", "pos", "word", "cnt")
+    return write_result(words.running_word_counts(toks).select("line_id", "pos", "word", "cnt"), "word-count-running")
 
 
 def line_count_running(spark: SparkSession, folder: str) -> DataFrame:

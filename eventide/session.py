@@ -48,3 +48,11 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_result(df, name: str):
+    """Write a query's result as a Parquet table under the checkpoint root and return the written table."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

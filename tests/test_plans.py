@@ -13,16 +13,16 @@ from tests.conftest import data_dir
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 BUILT_IN = [
-    words.word_count_batch,
-    words.word_count_running,
+    words.word_count_by_file,
+    words.top_words,
     words.line_count_running,
     words.word_count_clock_tumbling,
     sensors.sensor_running_max,
     sensors.sensor_running_max_by,
     sensors.watermark_bounded,
     sensors.sensor_window_sums_with_lateness,
-    behavior.page_views_running,
-    behavior.unique_visitors_running,
+    behavior.page_views_hourly,
+    behavior.user_funnel,
     behavior.top_items_hourly,
     orders.reconcile_payments,
     orders.match_payments_receipts,
@@ -48,7 +48,9 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_unkeyed_running_count_is_not_one_partition(spark):
-    df = behavior.page_views_running(spark, data_dir("sf0.001"))
+    from eventide.operators import traffic
+
+    df = traffic.running_page_views(behavior.page_view_rows(spark, data_dir("sf0.001")))
     plan = plan_of(df)
     row_window = [line for line in plan.splitlines() if "Window [count" in line and "_bucket" in line]
     assert row_window, plan
