@@ -113,6 +113,15 @@ def sensor_sessions_custom_watermark(
     return sessions.event_sessions(sensor_readings(spark, folder), gap_s, delay_s)
 
 
+def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How long event-time sessions last: per session length in seconds, the sessions and readings they hold."""
+    sess = sessions.event_sessions(sensor_readings(spark, folder), GAP_S, DELAY_S)
+    length = (F.col("session_end") - F.col("session_start")).alias("length_s")
+    return sess.groupBy(length).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("readings").cast("bigint").alias("readings")
+    )
+
+
 def sensor_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and event-time hour: readings, lowest, highest and mean level, and readings per band."""
     r = sensor_readings(spark, folder)

@@ -94,3 +94,14 @@ def test_custom_watermark_sessions_match_model(spark):
     folder = data_dir("sf0.001")
     got = sorted(tuple(int(v) for v in r) for r in plans.sensor_sessions_custom_watermark(spark, folder, 30, 10).collect())
     assert got == _model_sessions(folder, 30, 10)
+
+
+def test_session_length_distribution_matches_model(spark):
+    folder = data_dir("sf0.01")
+    counts: dict[int, list[int]] = {}
+    for _sid, start, end, _ts, _vc, readings in _model_sessions(folder):
+        entry = counts.setdefault(end - start, [0, 0])
+        entry[0] += 1
+        entry[1] += readings
+    got = {r.length_s: [r.sessions, r.readings] for r in plans.session_length_distribution(spark, folder).collect()}
+    assert got == counts
