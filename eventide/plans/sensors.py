@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
 from eventide.operators import ingest, lateness, routing, sensors, sessions
+from eventide.operators.running import running, running_max
 from eventide.session import fresh_dir, use_utc
 from eventide.functions.parsing import SENSOR_FIELDS
 from eventide.sources.tables import read_log_lines
@@ -122,6 +123,19 @@ def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sensor_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and gap: how often consecutive readings (in event-time order) lie that many seconds apart.
+
+    The previous reading in event-time order is a running maximum of ``ts``
+    over ``(ts, seq)``, so a sensor with a third of all readings is still
+    spread over many tasks.
+    """
+    r = sensor_readings(spark, folder)
+    prev = running(r, ["id"], ["ts", "seq"], {"prev_ts": running_max(F.col("ts"))}, inclusive=False)
+    gaps = prev.filter(F.col("prev_ts").isNotNull()).select("id", (F.col("ts") - F.col("prev_ts")).alias("gap_s"))
+    return gaps.groupBy("id", "gap_s").agg(F.count(F.lit(1)).alias("pairs"))
+
+
 def sensor_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and event-time hour: readings, lowest, highest and mean level, and readings per band."""
     r = sensor_readings(spark, folder)
@@ -297,3 +311,11 @@ LATE_ARRIVAL_PROFILE_SQL = (
        max(CASE WHEN class <> 'on_time' THEN m - ts END) AS max_behind_s
 FROM classified GROUP BY id"""
 )
+
+SENSOR_GAP_PROFILE_SQL = (
+    READINGS_SQL
+    + """, ordered AS (
+  SELECT id, ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS gap_s FROM readings
+)
+SELECT id, gap_s, count(*)::BIGINT AS pairs FROM ordered WHERE gap_s IS NOT NULL GROUP BY id, gap_s"""
+)

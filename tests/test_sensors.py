@@ -14,6 +14,7 @@ CASES = [
     ("sensor_running_max", plans.sensor_running_max, plans.SENSOR_RUNNING_MAX_SQL),
     ("sensor_running_max_by", plans.sensor_running_max_by, plans.SENSOR_RUNNING_MAX_BY_SQL),
     ("sensor_running_reduce", plans.sensor_running_reduce, plans.SENSOR_RUNNING_REDUCE_SQL),
+    ("sensor_gap_profile", plans.sensor_gap_profile, plans.SENSOR_GAP_PROFILE_SQL),
     ("sensor_hourly_stats", plans.sensor_hourly_stats, plans.SENSOR_HOURLY_STATS_SQL),
     ("late_arrival_profile", plans.late_arrival_profile, plans.LATE_ARRIVAL_PROFILE_SQL),
     ("watermark_bounded", plans.watermark_bounded, plans.WATERMARK_BOUNDED_SQL),
