@@ -241,16 +241,16 @@ _RECEIPT_FIELDS = ("receipt_seq", "pay_channel", "receipt_time")
 
 
 def _reconcile_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frame = _ordered(batches, ["seq"])
-    stored = dict(zip(STORED_SCHEMA_NAMES, state.get)) if state.exists else None
+    cols = sorted_columns(batches, ["seq"], STORED_SCHEMA_NAMES)
+    stored = list(state.get) if state.exists else None
     pairs = []
-    for row in frame.itertuples(index=False):
-        record = row._asdict()
-        if stored is None or record["side"] == stored["side"]:
-            stored = {name: record.get(name) for name in STORED_SCHEMA_NAMES}
+    side_at = STORED_SCHEMA_NAMES.index("side")
+    for record in zip(*(cols[n] for n in STORED_SCHEMA_NAMES)):
+        if stored is None or record[side_at] == stored[side_at]:
+            stored = list(record)
             continue
-        pay = record if record["side"] == reconcile.PAY else stored
-        rcpt = record if record["side"] == reconcile.RECEIPT else stored
+        pay = dict(zip(STORED_SCHEMA_NAMES, record if record[side_at] == reconcile.PAY else stored))
+        rcpt = dict(zip(STORED_SCHEMA_NAMES, record if record[side_at] == reconcile.RECEIPT else stored))
         pairs.append(
             (
                 pay["pay_seq"], rcpt["receipt_seq"], key[0], pay["order_id"], pay["event_type"],
@@ -258,7 +258,7 @@ def _reconcile_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
             )
         )
     if stored is not None:
-        state.update(tuple(None if pd.isna(stored[n]) else stored[n] for n in STORED_SCHEMA_NAMES))
+        state.update(tuple(None if pd.isna(v) else v for v in stored))
     yield pd.DataFrame(pairs, columns=list(PAIR_COLUMNS))
 
 
