@@ -6,7 +6,9 @@
   the rows whose totals changed into its own ``batch=<id>`` folder, replacing
   that folder if the batch is retried.  ``read_upserted`` merges on read: the
   current value of a key is its row from the latest batch.  Writes stay
-  proportional to the changes, never to the whole table.
+  proportional to the changes, never to the whole table; ``snapshot_upserted``
+  folds the history into a snapshot so reads stay proportional to the
+  batches since then.
 * ``labelled_tables`` -- several outputs of one job, each with its own columns,
   written per micro-batch under ``<label>/batch=<id>``.
 """
@@ -45,14 +47,40 @@ def upsert_table(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWri
     )
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: for each key, its row from the latest batch that changed it."""
+def read_upserted(
+    spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None = None, upto: int | None = None
+) -> DataFrame:
+    """The current table: for each key, its row from the latest batch that changed it.
+
+    With ``snapshot`` and ``upto`` (from ``snapshot_upserted``) only the
+    batches after ``upto`` are read next to the snapshot; partition pruning
+    skips the older batch folders.
+    """
     rows = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot).withColumn(BATCH, F.lit(upto).cast(rows.schema[BATCH].dataType))
+        rows = base.unionByName(rows.filter(F.col(BATCH) > F.lit(upto)))
     values = [c for c in rows.columns if c not in keys and c != BATCH]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_upserted(
+    spark: SparkSession, path: str, keys: Sequence[str], snapshot_root: str, previous: tuple[str, int] | None = None
+) -> tuple[str, int]:
+    """Write the current table as a snapshot and return ``(snapshot_path, upto_batch)``.
+
+    Later reads pass these to ``read_upserted`` so their cost follows the
+    batches since the snapshot, not the whole history.  ``previous`` is the
+    last snapshot, if any, so a snapshot is built from the one before it.
+    """
+    upto = int(spark.read.parquet(path).agg(F.max(BATCH)).first()[0])
+    current = read_upserted(spark, path, keys, *(previous or (None, None)))
+    target = f"{snapshot_root}/upto={upto}"
+    current.write.mode("overwrite").parquet(target)
+    return target, upto
+
+
 def labelled_tables(
     stream: DataFrame, path: str, checkpoint: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> DataStreamWriter:

@@ -173,3 +173,20 @@ def test_window_process_stream_closes_windows(spark):
         sinks.run_until_drained(sinks.append_table(job, out, chk))
     got = sorted((r.word, r.window_start.second, r.cnt) for r in spark.read.parquet(out).collect())
     assert got == [("a", 0, 2), ("b", 0, 1), ("b", 5, 1)]
+
+
+def test_upsert_snapshot_reads_equal_full_reads(spark):
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    landing, out, chk = f"{root}/landing", f"{root}/out", f"{root}/chk"
+    schema = sources.WORD_LINES_SCHEMA
+    batches = [[(1, "f", 1, None, "a b")], [(2, "f", 2, None, "b c")], [(3, "f", 3, None, "c c a")]]
+    snap = None
+    for i, rows in enumerate(batches):
+        _land(spark, rows, schema, landing, f"part{i}")
+        stream = sources.log_stream(spark, landing, schema)
+        sinks.run_until_drained(sinks.upsert_table(jobs.word_totals(stream), out, chk))
+        if i == 1:
+            snap = sinks.snapshot_upserted(spark, out, ["word"], f"{root}/snapshots")
+    full = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["word"]).collect())
+    from_snapshot = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["word"], *snap).collect())
+    assert full == from_snapshot == [("a", 2), ("b", 2), ("c", 3)]
