@@ -177,7 +177,8 @@ flagged AS (
   SELECT *, sum(opens) OVER (PARTITION BY word ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM flagged
 )
-SELECT word, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 5 SECOND AS session_end, sum(n)::BIGINT AS cnt
+SELECT word, make_timestamp(min(epoch_us(arrival_ts))) AS session_start,
+       make_timestamp(max(epoch_us(arrival_ts)) + 5000000) AS session_end, sum(n)::BIGINT AS cnt
 FROM numbered GROUP BY word, sid"""
 )
 
