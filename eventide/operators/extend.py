@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.time import window_start_ts
+from eventide.session import cut_lineage
 
 
 GROUP = "_group"
@@ -114,12 +115,20 @@ def fold_in_order(
     fn: Callable[[dict, dict], dict],
     schema: str,
     groups: int | None = None,
+    associative: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per key, in ``order``: emit the first row unchanged, then ``fn(previous_result, row)`` for each row.
 
-    Rows and results are dicts of the columns in ``schema``.
+    Rows and results are dicts of the columns in ``schema``.  When ``fn`` is
+    associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``), pass
+    ``associative=True``: each key's rows are then cut into arrival buckets that
+    fold in parallel, and each bucket's results are combined with the fold of
+    the key's earlier buckets, so a hot key is spread over many tasks.
     """
     names = [part.strip().split()[0] for part in schema.split(",")]
+    if associative:
+        return _fold_by_buckets(df, key, order, fn, schema, names, groups, buckets)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -133,6 +142,59 @@ def fold_in_order(
     return _hash_groups(df, key, groups).groupBy(GROUP).applyInPandas(run, schema)
 
 
+def _fold_by_buckets(df, key, order, fn, schema, names, groups, buckets):
+    from eventide.operators.running import BUCKET, with_buckets
+
+    key = list(key)
+    bucketed = with_buckets(df, order[0], buckets)
+    inner_schema = f"{schema}, {BUCKET} int, _last boolean, " + ", ".join(
+        f"_k_{k} {df.schema[k].dataType.simpleString()}" for k in key
+    )
+
+    def fold_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for rows in _key_runs(pdf, [*key, BUCKET], order):
+            acc = None
+            for i, row in enumerate(rows):
+                acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
+                out.append((*[acc[n] for n in names], row[BUCKET], i == len(rows) - 1, *[row[k] for k in key]))
+        return pd.DataFrame(out, columns=[*names, BUCKET, "_last", *[f"_k_{k}" for k in key]])
+
+    inner = _hash_groups(bucketed, [*key, BUCKET], groups).groupBy(GROUP).applyInPandas(fold_buckets, inner_schema)
+    inner = cut_lineage(inner)
+
+    prefix_schema = ", ".join(f"_k_{k} {df.schema[k].dataType.simpleString()}" for k in key) + (
+        f", {BUCKET} int, _has_prefix boolean, " + ", ".join(f"_p_{part.strip()}" for part in schema.split(","))
+    )
+
+    def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for rows in _key_runs(pdf, [f"_k_{k}" for k in key], [BUCKET]):
+            acc = None
+            for row in rows:
+                if acc is not None:
+                    out.append((*[row[f"_k_{k}"] for k in key], row[BUCKET], True, *[acc[n] for n in names]))
+                total = {n: row[n] for n in names}
+                acc = total if acc is None else fn(acc, total)
+        return pd.DataFrame(out, columns=[*[f"_k_{k}" for k in key], BUCKET, "_has_prefix", *[f"_p_{n}" for n in names]])
+
+    totals = inner.filter(F.col("_last")).select(*[f"_k_{k}" for k in key], BUCKET, *names)
+    prefix = _hash_groups(totals, [f"_k_{k}" for k in key], groups).groupBy(GROUP).applyInPandas(prefixes, prefix_schema)
+    joined = inner.join(prefix, [*[f"_k_{k}" for k in key], BUCKET], "left")
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                result = {n: row[n] for n in names}
+                if row["_has_prefix"] is True:
+                    result = fn({n: row[f"_p_{n}"] for n in names}, result)
+                out.append(tuple(result[n] for n in names))
+            yield pd.DataFrame(out, columns=names)
+
+    return joined.mapInPandas(combine, schema)
+
+
 Handler = Callable[[Any, dict], tuple[Any, list[tuple]]]
 
 

@@ -54,9 +54,15 @@ def keep_highest(previous: dict, row: dict) -> dict:
 
 
 def udf_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-sensor fold in arrival order with a user function, emitting every step."""
+    """Per-sensor fold in arrival order with a user function, emitting every step.
+
+    ``keep_highest`` is associative, so the fold runs over arrival buckets in
+    parallel and a busy sensor is not folded by one task.
+    """
     readings = sensors.sensor_readings(spark, folder)
-    folded = extend.fold_in_order(readings, ["id"], ["seq"], keep_highest, "seq bigint, id int, ts bigint, vc int")
+    folded = extend.fold_in_order(
+        readings, ["id"], ["seq"], keep_highest, "seq bigint, id int, ts bigint, vc int", associative=True
+    )
     return folded.withColumnRenamed("vc", "vc_max")
 
 

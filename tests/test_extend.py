@@ -50,3 +50,15 @@ def test_co_process_repeated_keys(spark):
     )
     out = extend.co_process(pays, rcpts, ["tx_id"], ["seq"], plans.on_payment, plans.on_receipt, lambda: None, schema)
     assert sorted((r.pay_seq, r.receipt_seq) for r in out.collect()) == [(2, 3), (2, 4)]
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 8])
+def test_associative_fold_equals_sequential_fold(spark, buckets):
+    from eventide.operators import extend
+
+    rows = [(i, 7 if i % 3 else 1 + i % 5, 1000 - i, (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, id int, ts long, vc int")
+    schema = "seq bigint, id int, ts bigint, vc int"
+    sequential = sorted(tuple(r) for r in extend.fold_in_order(df, ["id"], ["seq"], plans.keep_highest, schema).collect())
+    parallel = extend.fold_in_order(df, ["id"], ["seq"], plans.keep_highest, schema, associative=True, buckets=buckets)
+    assert sorted(tuple(r) for r in parallel.collect()) == sequential
