@@ -26,15 +26,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     on the SparkContext).  Only when neither is set, as in a local session, a
     fresh folder is created and registered so later calls agree on it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
     if not root:
         root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; ``None`` for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root, for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
