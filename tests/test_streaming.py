@@ -190,3 +190,40 @@ def test_upsert_snapshot_reads_equal_full_reads(spark):
     full = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["word"]).collect())
     from_snapshot = sorted(tuple(r) for r in sinks.read_upserted(spark, out, ["word"], *snap).collect())
     assert full == from_snapshot == [("a", 2), ("b", 2), ("c", 3)]
+
+
+def test_text_file_stream_picks_up_each_file_once(spark):
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    landing, out, chk = f"{root}/landing", f"{root}/out", f"{root}/chk"
+    os.makedirs(f"{landing}/notes", exist_ok=True)
+    # Made-up text files landing one after the other.
+    with open(f"{landing}/notes/a.txt", "w", encoding="utf-8", newline="") as handle:
+        handle.write("first line\n\nthird\r line\n")
+    stream = sources.text_file_stream(spark, landing)
+    sinks.run_until_drained(sinks.append_table(stream, out, chk))
+    with open(f"{landing}/b.txt", "w", encoding="utf-8", newline="") as handle:
+        handle.write("only line\n")
+    stream = sources.text_file_stream(spark, landing)
+    sinks.run_until_drained(sinks.append_table(stream, out, chk))
+    sinks.run_until_drained(sinks.append_table(sources.text_file_stream(spark, landing), out, chk))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [
+        ("b.txt", 1, "only line"),
+        ("notes/a.txt", 1, "first line"),
+        ("notes/a.txt", 2, ""),
+        ("notes/a.txt", 3, "third\r line"),
+    ]
+
+
+def test_union_of_two_line_streams_keeps_duplicates(spark):
+    root = tempfile.mkdtemp(prefix="eventide-stream-")
+    out, chk = f"{root}/out", f"{root}/chk"
+    _land(spark, [(1, None, None, "x"), (2, None, None, "x")], sources.LOG_SCHEMA, f"{root}/a", "p")
+    _land(spark, [(3, None, None, "x")], sources.LOG_SCHEMA, f"{root}/b", "p")
+    streams = {
+        "a": sources.log_stream(spark, f"{root}/a", sources.LOG_SCHEMA),
+        "b": sources.log_stream(spark, f"{root}/b", sources.LOG_SCHEMA),
+    }
+    sinks.run_until_drained(sinks.append_table(jobs.union_lines(streams), out, chk))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x")]
