@@ -130,3 +130,54 @@ def test_segmented_sessions_match_model(spark, rows, buckets, gap, delay):
     )
     got = sorted(tuple(int(v) for v in r) for r in event_sessions(df, gap, delay, buckets).collect())
     assert got == sessions_model(rows, gap, delay)
+
+
+def lateness_model(rows, size=5, delay=2, lateness=2):
+    """Row at a time: classes, firings and too-late rows under the global prior maximum M."""
+    m = None
+    classes, firings, too_late = {}, [], []
+    windows: dict[tuple[int, int], dict] = {}
+    for seq, (sensor, ts, vc) in enumerate(rows):
+        start = ts - ts % size
+        end = start + size
+        if m is None or m < end + delay:
+            cls = "on_time"
+        elif m < end + delay + lateness:
+            cls = "late_accepted"
+        else:
+            cls = "too_late"
+        classes[seq] = cls
+        w = windows.setdefault((sensor, start), {"on_time": None, "late": [], "first": None})
+        if cls != "too_late" and w["first"] is None:
+            w["first"] = ts
+        if cls == "on_time":
+            w["on_time"] = (w["on_time"] or 0) + vc
+        elif cls == "late_accepted":
+            w["late"].append(vc)
+        else:
+            too_late.append(seq)
+        m = ts if m is None else max(m, ts)
+    for (sensor, start), w in windows.items():
+        base = 0 if w["on_time"] is None else 1
+        total = w["on_time"] or 0
+        if w["on_time"] is not None:
+            firings.append((sensor, start, start + size, 1, w["first"], w["on_time"]))
+        for k, vc in enumerate(w["late"], start=1):
+            total += vc
+            firings.append((sensor, start, start + size, base + k, w["first"], total))
+    return classes, sorted(firings), sorted(too_late)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 40), st.integers(0, 9)), min_size=1, max_size=40))
+def test_lateness_matches_model(spark, rows):
+    from eventide.operators import lateness
+
+    df = spark.createDataFrame(
+        [(seq, sensor, ts, vc) for seq, (sensor, ts, vc) in enumerate(rows)], "seq long, id int, ts long, vc int"
+    )
+    classified = lateness.classify(df)
+    classes, firings, too_late = lateness_model(rows)
+    assert {r.seq: r["class"] for r in classified.collect()} == classes
+    assert sorted(tuple(r) for r in lateness.firings(classified).collect()) == firings
+    assert sorted(r.seq for r in lateness.too_late(classified).collect()) == too_late
