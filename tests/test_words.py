@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from eventide.operators import words
 from eventide.plans import behavior as behavior_plans
@@ -113,3 +115,16 @@ def test_heavy_hitters_meet_bounds(spark, scale):
         cnt, share = shares[word]
         assert share >= 0.0008
         assert abs(est - cnt) <= 0.0002 * total
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(st.text(alphabet=st.sampled_from([" ", "a", "B", "\t", " ", "é", ",", "\r"]), max_size=12), min_size=1, max_size=30))
+def test_tokenizer_matches_python_split_rule(spark, lines):
+    from eventide.plans.extend import split_words
+
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {}
+    for r in words.tokenize(df).collect():
+        got.setdefault(r.line_id, []).append((r.pos, r.word))
+    want = {i: list(enumerate(split_words(line))) for i, line in enumerate(lines) if split_words(line)}
+    assert got == want
