@@ -16,8 +16,10 @@ holds about ``1/n`` of the rows whatever the key distribution:
 3. a window partitioned by ``(key, bucket)`` computes the running value inside
    each bucket, and the prefix is joined back and combined.
 
-Only associative aggregates are allowed: ``sum``, ``count``, ``max`` and
-``min``.  ``max``/``min`` over a struct give arg-max, first and last values
+The input is read three times (quantiles, per-bucket aggregate, windowed
+pass) and shuffled once by ``(key, bucket)``; only the ``n - 1`` bucket
+boundaries reach the driver.  Only associative aggregates are allowed:
+``sum``, ``count``, ``max`` and ``min``.  ``max``/``min`` over a struct give arg-max, first and last values
 (see ``first_value`` and ``last_value``).  With no key the prefix table has one
 row per bucket and is broadcast; its size is bounded by ``n``.
 """
