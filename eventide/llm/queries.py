@@ -7,11 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import packing, simhash, token_files, vector_search
+from eventide.llm import decontaminate, packing, simhash, token_files, toxicity, url_filter, vector_search
 from eventide.session import cut_lineage, fresh_dir
 from eventide.sources.tables import read_table
 
 
+URL_RULES = [
+    url_filter.Rule("com/", "allow"),
+    url_filter.Rule("example.com/en/", "block"),
+    url_filter.Rule("www.example.com/en/", "allow"),
+    url_filter.Rule("net/es/", "block"),
+    url_filter.Rule("net/fr/", "block"),
+]
+
+
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -51,3 +60,21 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict: by the longest fitting rule, else by its path template."""
+    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels; the rest is marked as held out."""
+    docs, fold = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    model = toxicity.learn(docs, read_table(spark, folder, "labels").where(fold != 0))
+    scored = toxicity.score(docs.select("doc_id", "text"), model).withColumnRenamed("toxicity", "score")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, whole or with some words exchanged."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
