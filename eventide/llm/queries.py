@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontaminate, packing, simhash, token_files, toxicity, url_filter, vector_search
+from eventide.llm import decontaminate, html_text, packing, simhash, token_files, toxicity, url_filter, vector_search
 from eventide.session import cut_lineage, fresh_dir
 from eventide.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, whole or with some words exchanged."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = read_table(spark, folder, "pages")
+    return html_text.main_text(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
