@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontaminate, html_text, packing, simhash, token_files, toxicity, url_filter, vector_search
+from eventide.llm import decontaminate, html_text, packing, repeats, simhash, token_files, toxicity, url_filter, vector_search
 from eventide.session import cut_lineage, fresh_dir
 from eventide.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = read_table(spark, folder, "pages")
     return html_text.main_text(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has, as sizes and a checksum."""
+    found = repeats.cut_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
