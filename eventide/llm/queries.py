@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontaminate, html_text, packing, repeats, simhash, token_files, toxicity, url_filter, vector_search
+from eventide.llm import decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search
 from eventide.session import cut_lineage, fresh_dir
 from eventide.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one has, as sizes and a checksum."""
     found = repeats.cut_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that nearly repeats one of an earlier document, with that document."""
+    return passages.find_repeats(read_table(spark, folder, "documents"))
