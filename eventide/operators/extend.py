@@ -18,12 +18,10 @@ none calls Python once per row across the JVM boundary.
 * ``process_windows``-- a function of the key, the window bounds and all rows of
   the window.
 
-Order-sensitive hooks sort each key's rows by the order columns inside the
-group, so the result does not depend on partitioning.  Grouped hooks group by
-a hash bucket of the key and split keys inside the bucket, which keeps the
-number of Python calls small.  A key's rows are handled by one task, so these
-hooks suit user logic that has no associative form; the built-in operators
-split hot keys.
+Order-sensitive hooks let Spark sort the rows by key and order and stream them
+through Python, so a task holds one batch and one key's state.  A key's rows are
+handled by one task, so these hooks suit user logic that has no associative form;
+the built-in operators split hot keys.
 """
 
 from __future__ import annotations
@@ -32,40 +30,65 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from eventide.functions.time import window_start_ts
 from eventide.session import cut_lineage
 
 
-GROUP = "_group"
+def in_order(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    start: Callable[[], Any],
+    step: Callable[[Any, dict], tuple[Any, list[tuple]]],
+    schema: str,
+    finish: Callable[[Any], list[tuple]] | None = None,
+) -> DataFrame:
+    """Pass each key's rows in ``order`` through ``step(state, row) -> (state, output_rows)``.
 
+    Rows are sorted by Spark and stream through Python, so a task holds one batch
+    and one key's state, however many rows a key has.  Rows are dicts of plain
+    Python values: integers stay integers next to nulls.  ``finish`` turns a key's
+    last state into more rows.
+    """
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
 
-def _hash_groups(df: DataFrame, key: Sequence[str], groups: int | None) -> DataFrame:
-    """Add ``_group``: a hash of the key into ``groups`` buckets (default: four per shuffle partition).
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([r[i] for r in rows], kind.type) for i, kind in enumerate(kinds)], kinds.names)
 
-    Grouped hooks group by this bucket and split keys with pandas inside, so
-    Spark pays its per-group cost per bucket rather than per key, while each
-    key still lands wholly in one bucket.
-    """
-    n = groups or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.withColumn(GROUP, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(n)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+        for batch in batches:
+            out: list[tuple] = []
+            for row in batch.to_pylist():
+                own = tuple(row[k] for k in key)
+                if own != current:
+                    if finish and current is not None:
+                        out.extend(finish(state))
+                    current, state = own, start()
+                state, rows = step(state, row)
+                out.extend(rows)
+            yield table(out)
+        if finish and current is not None:
+            yield table(finish(state))
 
+    return df.repartition(*key).sortWithinPartitions(*key, *order).mapInArrow(run, schema)
 
-def _key_runs(pdf: pd.DataFrame, key: Sequence[str], order: Sequence[str]):
-    """Yield ``(records)`` of each key in one pass over the group sorted by key, then order."""
-    by = [*key, *order]
-    records = pdf.drop(columns=[GROUP]).sort_values(by, kind="stable").to_dict("records")
-    start = 0
-    while start < len(records):
-        first = tuple(records[start][k] for k in key)
-        end = start + 1
-        while end < len(records) and tuple(records[end][k] for k in key) == first:
-            end += 1
-        yield records[start:end]
-        start = end
+
+def _folding(fn: Callable[[dict, dict], dict], names: Sequence[str], extra: Sequence[str] = ()):
+    """The step of a left fold that emits every result, followed by the row's ``extra`` columns."""
+
+    def step(acc: dict | None, row: dict) -> tuple[dict, list[tuple]]:
+        acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
+        return acc, [(*[acc[n] for n in names], *[row[c] for c in extra])]
+
+    return step
 
 
 def map_rows(df: DataFrame, fn: Callable[..., pd.Series], returns: str, inputs: Sequence[str], name: str) -> DataFrame:
@@ -114,7 +137,6 @@ def fold_in_order(
     order: Sequence[str],
     fn: Callable[[dict, dict], dict],
     schema: str,
-    groups: int | None = None,
     associative: bool = False,
     buckets: int | None = None,
 ) -> DataFrame:
@@ -128,71 +150,45 @@ def fold_in_order(
     """
     names = [part.strip().split()[0] for part in schema.split(",")]
     if associative:
-        return _fold_by_buckets(df, key, order, fn, schema, names, groups, buckets)
+        return _fold_by_buckets(df, list(key), list(order), fn, schema, names, buckets)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for rows in _key_runs(pdf, key, order):
-            acc = None
-            for row in rows:
-                acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
-                out.append(acc)
-        return pd.DataFrame(out, columns=names)
+    return in_order(df, key, order, lambda: None, _folding(fn, names), schema)
 
-    return _hash_groups(df, key, groups).groupBy(GROUP).applyInPandas(run, schema)
 
+def _fold_by_buckets(df, key, order, fn, schema, names, buckets):
+    from eventide.operators.running import BUCKET, same_keys, with_buckets
 
-def _fold_by_buckets(df, key, order, fn, schema, names, groups, buckets):
-    from eventide.operators.running import BUCKET, with_buckets
-
-    key = list(key)
     bucketed = with_buckets(df, order[0], buckets)
-    inner_schema = f"{schema}, {BUCKET} int, _last boolean, " + ", ".join(
-        f"_k_{k} {df.schema[k].dataType.simpleString()}" for k in key
+    own = {f"_k{i}": c for i, c in enumerate([*key, *order])}
+    keys, places = list(own)[: len(key)], list(own)[len(key) :]
+    kept = ", ".join(f"{name} {df.schema[c].dataType.simpleString()}" for name, c in own.items())
+    fields = f"{schema}, {BUCKET} int, {kept}"
+    inner = in_order(
+        bucketed.select("*", *[F.col(c).alias(n) for n, c in own.items()]), [*key, BUCKET], order, lambda: None, _folding(fn, names, [BUCKET, *own]), fields
     )
-
-    def fold_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for rows in _key_runs(pdf, [*key, BUCKET], order):
-            acc = None
-            for i, row in enumerate(rows):
-                acc = {n: row.get(n) for n in names} if acc is None else fn(acc, row)
-                out.append((*[acc[n] for n in names], row[BUCKET], i == len(rows) - 1, *[row[k] for k in key]))
-        return pd.DataFrame(out, columns=[*names, BUCKET, "_last", *[f"_k_{k}" for k in key]])
-
-    inner = _hash_groups(bucketed, [*key, BUCKET], groups).groupBy(GROUP).applyInPandas(fold_buckets, inner_schema)
     inner = cut_lineage(inner)
 
-    prefix_schema = ", ".join(f"_k_{k} {df.schema[k].dataType.simpleString()}" for k in key) + (
-        f", {BUCKET} int, _has_prefix boolean, " + ", ".join(f"_p_{part.strip()}" for part in schema.split(","))
-    )
+    totals = inner.groupBy(*keys, BUCKET).agg(F.max_by(F.struct(*names), F.struct(*places)).alias("_total"))
 
-    def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for rows in _key_runs(pdf, [f"_k_{k}" for k in key], [BUCKET]):
-            acc = None
-            for row in rows:
-                if acc is not None:
-                    out.append((*[row[f"_k_{k}"] for k in key], row[BUCKET], True, *[acc[n] for n in names]))
-                total = {n: row[n] for n in names}
-                acc = total if acc is None else fn(acc, total)
-        return pd.DataFrame(out, columns=[*[f"_k_{k}" for k in key], BUCKET, "_has_prefix", *[f"_p_{n}" for n in names]])
-
-    totals = inner.filter(F.col("_last")).select(*[f"_k_{k}" for k in key], BUCKET, *names)
-    prefix = _hash_groups(totals, [f"_k_{k}" for k in key], groups).groupBy(GROUP).applyInPandas(prefixes, prefix_schema)
-    joined = inner.join(prefix, [*[f"_k_{k}" for k in key], BUCKET], "left")
-
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def earlier(acc: dict | None, row: dict) -> tuple[dict, list[tuple]]:
+        """The fold of all buckets before this one, for every bucket but the first."""
+        return (row["_total"], []) if acc is None else (fn(acc, row["_total"]), [(*[row[k] for k in keys], row[BUCKET], acc)])
+
+    kept = ", ".join(f"{k} {df.schema[own[k]].dataType.simpleString()}" for k in keys)
+    before = in_order(totals, keys, [BUCKET], lambda: None, earlier, f"{kept}, {BUCKET} int, _before struct<{_struct_fields(schema)}>")
+    joined = inner.alias("l").join(before.alias("r"), same_keys([*keys, BUCKET]), "left").select("l.*", "r._before")
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                result = {n: row[n] for n in names}
-                if row["_has_prefix"] is True:
-                    result = fn({n: row[f"_p_{n}"] for n in names}, result)
-                out.append(tuple(result[n] for n in names))
-            yield pd.DataFrame(out, columns=names)
+            rows = [{n: row[n] for n in names} if row["_before"] is None else fn(row["_before"], row) for row in batch.to_pylist()]
+            yield pa.record_batch([pa.array([r[n] for r in rows], kinds.field(n).type) for n in names], names)
+
+    return joined.mapInArrow(combine, schema)
 
-    return joined.mapInPandas(combine, schema)
+
+def _struct_fields(schema: str) -> str:
+    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in StructType.fromDDL(schema))
 
 
 Handler = Callable[[Any, dict], tuple[Any, list[tuple]]]
@@ -217,19 +213,9 @@ def keyed_process(
     handler: Handler,
     initial: Callable[[], Any],
     schema: str,
-    groups: int | None = None,
 ) -> DataFrame:
     """Per key, call ``handler(state, row) -> (state, output_rows)`` for each row in ``order``."""
-    names = [part.strip().split()[0] for part in schema.split(",")]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple] = []
-        for records in _key_runs(pdf.assign(_side="x"), key, order):
-            _, rows = _handle_records(records, initial(), {"x": handler}, "_side")
-            out.extend(rows)
-        return pd.DataFrame(out, columns=names)
-
-    return _hash_groups(df, key, groups).groupBy(GROUP).applyInPandas(run, schema)
+    return in_order(df, key, order, initial, handler, schema)
 
 
 def keyed_process_stream(
@@ -270,29 +256,21 @@ def co_process(
     on_right: Handler,
     initial: Callable[[], Any],
     schema: str,
-    groups: int | None = None,
 ) -> DataFrame:
     """Two keyed inputs share one state per key; rows of both are handled together in ``order``.
 
-    ``cogroup`` brings each key's rows of both sides to one task without
-    unioning their (different) schemas.
+    Each handler gets its own side's rows with their own columns.
     """
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    shared = [*key, *order]
 
-    def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        both = pd.concat([lpdf.assign(_side="left"), rpdf.assign(_side="right")], ignore_index=True)
-        out: list[tuple] = []
-        if both.empty:
-            return pd.DataFrame(out, columns=names)
-        for records in _key_runs(both, key, order):
-            _, rows = _handle_records(records, initial(), {"left": on_left, "right": on_right}, "_side")
-            out.extend(rows)
-        return pd.DataFrame(out, columns=names)
+    def handle(state: Any, row: dict) -> tuple[Any, list[tuple]]:
+        return on_right(state, row["_right"]) if row["_left"] is None else on_left(state, row["_left"])
 
-    n = groups or 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    grouped_left = _hash_groups(left, key, n).groupBy(GROUP)
-    grouped_right = _hash_groups(right, key, n).groupBy(GROUP)
-    return grouped_left.cogroup(grouped_right).applyInPandas(run, schema)
+    sides = (
+        left.select(*shared, F.struct(*left.columns).alias("_left")),
+        right.select(*shared, F.struct(*right.columns).alias("_right")),
+    )
+    return in_order(sides[0].unionByName(sides[1], allowMissingColumns=True), key, order, initial, handle, schema)
 
 
 def process_windows(
@@ -302,31 +280,39 @@ def process_windows(
     size_s: int,
     fn: Callable[[Any, pd.Timestamp, pd.Timestamp, pd.DataFrame], list[tuple]],
     schema: str,
-    groups: int | None = None,
 ) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and epoch-aligned window.
 
     ``fn`` returns output rows as tuples of ``schema``.
 
-    Spark groups rows by a hash bucket of the window start; inside a bucket
-    the (window, key) groups are split with pandas, so the per-group cost of
-    Spark is paid per bucket.  One window's rows are bounded by the arrival
-    rate times the window size.
+    Rows are dealt and sorted by window and key, so a busy window is spread over
+    its keys, and a task holds one batch and the rows of one key's window.
     """
     start: Column = window_start_ts(F.col(time_col), size_s)
-    windowed = _hash_groups(df.withColumn("_window_start", start), ["_window_start"], groups)
+    by = ["_window_start", key]
     names = [part.strip().split()[0] for part in schema.split(",")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def handle(rows: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple] = []
-        rows = pdf.drop(columns=[GROUP])
-        size = pd.Timedelta(seconds=size_s)
-        for (ws, k), part in rows.groupby(["_window_start", key], sort=False, dropna=False):
+        for (ws, k), part in rows.groupby(by, sort=False, dropna=False):
             ws = pd.Timestamp(ws)
-            out.extend(fn(k, ws, ws + size, part))
+            out.extend(fn(k, ws, ws + pd.Timedelta(seconds=size_s), part))
         return pd.DataFrame(out, columns=names)
 
-    return windowed.groupBy(GROUP).applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            group = held.groupby(by, sort=False, dropna=False).ngroup()
+            unfinished = group == group.iloc[-1]  # may go on in the next batch
+            yield handle(held[~unfinished])
+            held = held[unfinished]
+        if held is not None:
+            yield handle(held)
+
+    return df.withColumn("_window_start", start).repartition(*by).sortWithinPartitions(*by).mapInPandas(run, schema)
 
 
 def fold_in_order_stream(

@@ -28,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -185,9 +187,14 @@ def running(
     )
     if not keys:
         prefix = F.broadcast(prefix)
-    joined = inner.join(prefix, on=[*keys, bucket_col], how="left")
+    joined = inner.alias("l").join(prefix.alias("r"), same_keys([*keys, bucket_col]), "left")
     out = joined.select(
-        *df.columns,
+        *[F.col(f"l.`{c}`") for c in df.columns],
         *[_combine(measures[n].kind, F.col(f"{tmp[n]}_p"), F.col(f"{tmp[n]}_i")).alias(n) for n in names],
     )
     return out
+
+
+def same_keys(keys: Sequence[str]) -> Column:
+    """The condition that the sides ``l`` and ``r`` of a join have equal keys; null equals null."""
+    return reduce(and_, (F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys))

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.extend import in_order
 from eventide.operators.running import BUCKET, running, running_max, with_buckets
 from eventide.session import cut_lineage
 
@@ -83,29 +84,6 @@ def _fold(gap: int, delay: int):
     return fold
 
 
-def _fold_groups(gap: int, delay: int):
-    """Fold every ``(id, segment)`` of one hash group; the segments are independent."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple] = []
-        pdf = pdf.sort_values(["id", "segment", "seq"], kind="stable")
-        ids, segs = pdf["id"].to_numpy(), pdf["segment"].to_numpy()
-        cols = (pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy())
-        n, start = len(pdf), 0
-        while start < n:
-            end = start
-            while end < n and ids[end] == ids[start] and segs[end] == segs[start]:
-                end += 1
-            rows = zip(*(c[start:end] for c in cols))
-            done, open_ = fold_rows(rows, [], gap, delay)
-            sensor = int(ids[start])
-            out.extend((sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_)
-            start = end
-        return pd.DataFrame(out, columns=SESSION_COLUMNS)
-
-    return fold
-
-
 def segment_readings(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: int | None = None) -> DataFrame:
     """Readings with ``m`` (global prior max ts) and ``segment``.
 
@@ -132,9 +110,15 @@ def event_sessions(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: i
     All sessions still open when the input ends are emitted too.
     """
     segmented = segment_readings(readings, gap, delay, buckets)
-    groups = 4 * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hashed = segmented.withColumn("_group", F.pmod(F.xxhash64("id", "segment"), F.lit(groups)))
-    return hashed.groupBy("_group").applyInPandas(_fold_groups(gap, delay), SESSION_SCHEMA)
+
+    def rows(sensor: int, sessions: list[list]) -> list[tuple]:
+        return [(sensor, s[0], s[1], s[5], s[2], s[3]) for s in sessions]
+
+    def step(state: tuple, row: dict) -> tuple[tuple, list[tuple]]:
+        done, open_ = fold_rows([(row["seq"], row["ts"], row["vc"], row["m"])], state[1], gap, delay)
+        return (row["id"], open_), rows(row["id"], done)
+
+    return in_order(segmented, ["id", "segment"], ["seq"], lambda: (None, []), step, SESSION_SCHEMA, finish=lambda state: rows(*state))
 
 
 def fold_sessions(rows: Iterator[tuple[int, int, int, int, int | None]], gap: int = 5, delay: int = 2) -> list[tuple]:

@@ -26,11 +26,11 @@ def page_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.page_views(behavior_rows(spark, folder))
 
 
-def ingest_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the behaviour log into a table, quarantining malformed lines, and read it back."""
+def ingest_behavior_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Parse the behaviour log into a table, quarantining malformed lines (``strict``: failing on them), and read it back."""
     use_utc(spark)
     out = fresh_dir(spark, "behavior-table")
-    ingest.write_ingested(read_log_lines(spark, folder, "behavior_log"), BEHAVIOR_FIELDS, out)
+    ingest.write_ingested(read_log_lines(spark, folder, "behavior_log"), BEHAVIOR_FIELDS, out, strict=strict)
     return ingest.read_ingested(spark, out, BEHAVIOR_FIELDS)
 
 

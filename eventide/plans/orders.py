@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import ORDER_FIELDS, RECEIPT_FIELDS
 from eventide.operators import ingest, reconcile
-from eventide.session import fresh_dir, use_utc
+from eventide.session import fresh_dir, use_utc, write_result
 from eventide.sources.tables import read_log_lines, read_table
 
 
@@ -27,19 +27,19 @@ def _receipts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.receipt_rows(read_log_lines(spark, folder, "receipt_log"))
 
 
-def ingest_order_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the order log into an order-event table, quarantining malformed lines, and read it back."""
+def ingest_order_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Parse the order log into an order-event table, quarantining malformed lines (``strict``: failing on them), and read it back."""
     use_utc(spark)
     out = fresh_dir(spark, "order-table")
-    ingest.write_ingested(read_log_lines(spark, folder, "order_log"), ORDER_FIELDS, out)
+    ingest.write_ingested(read_log_lines(spark, folder, "order_log"), ORDER_FIELDS, out, strict=strict)
     return ingest.read_ingested(spark, out, ORDER_FIELDS)
 
 
-def ingest_receipt_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the receipt log into a receipt table, quarantining malformed lines, and read it back."""
+def ingest_receipt_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Parse the receipt log into a receipt table, quarantining malformed lines (``strict``: failing on them), and read it back."""
     use_utc(spark)
     out = fresh_dir(spark, "receipt-table")
-    ingest.write_ingested(read_log_lines(spark, folder, "receipt_log"), RECEIPT_FIELDS, out)
+    ingest.write_ingested(read_log_lines(spark, folder, "receipt_log"), RECEIPT_FIELDS, out, strict=strict)
     return ingest.read_ingested(spark, out, RECEIPT_FIELDS)
 
 
@@ -54,8 +54,8 @@ def match_payments_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments matched to receipts by transaction id in arrival order (the two-stream rule)."""
-    return reconcile.match_in_arrival(_payments(spark, folder), _receipts(spark, folder))
+    """Payments matched to receipts by transaction id in arrival order (the two-stream rule), written to a result table."""
+    return write_result(reconcile.match_in_arrival(_payments(spark, folder), _receipts(spark, folder)), "matched-payments")
 
 
 def reconcile_time_bounded(spark: SparkSession, folder: str, before_s: int = 1200, after_s: int = 60) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import event_time
 from eventide.operators import ingest, lateness, routing, sensors, sessions
 from eventide.operators.running import running, running_max
-from eventide.session import fresh_dir, use_utc
+from eventide.session import fresh_dir, use_utc, write_result
 from eventide.functions.parsing import SENSOR_FIELDS
 from eventide.sources.tables import read_log_lines
 
@@ -27,11 +27,11 @@ def sensor_readings(spark: SparkSession, folder: str, strict: bool = False) -> D
     return ingest.readings(read_log_lines(spark, folder, "sensor_log"), strict=strict)
 
 
-def ingest_sensor_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the sensor log into a readings table, quarantining malformed lines, and read it back."""
+def ingest_sensor_log(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Parse the sensor log into a readings table, quarantining malformed lines (``strict``: failing on them), and read it back."""
     use_utc(spark)
     out = fresh_dir(spark, "sensor-table")
-    ingest.write_ingested(read_log_lines(spark, folder, "sensor_log"), SENSOR_FIELDS, out)
+    ingest.write_ingested(read_log_lines(spark, folder, "sensor_log"), SENSOR_FIELDS, out, strict=strict)
     return ingest.read_ingested(spark, out, SENSOR_FIELDS)
 
 
@@ -42,8 +42,8 @@ def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_range_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings routed into low / medium / high bands by water level."""
-    return routing.route_by_range(sensor_readings(spark, folder))
+    """Readings routed into low / medium / high bands by water level, each written to its own output and read back."""
+    return sink_labelled_outputs(spark, folder)
 
 
 def sink_labelled_outputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +97,10 @@ def sensor_window_sums_event(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_window_sums_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Every firing of the 5-second windows, including refirings for accepted late readings."""
+    """Every firing of the 5-second windows, with refirings for accepted late readings; too-late ones go to a side table."""
     c = lateness.classify(sensor_readings(spark, folder), WINDOW_S, DELAY_S, LATENESS_S)
-    return lateness.firings(c)
+    write_result(lateness.too_late(c), "late-readings")
+    return write_result(lateness.firings(c), "window-firings")
 
 
 def sensor_event_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = _context(spark)
     root = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
     if not root:
+        if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if context is not None and not context.getCheckpointDir():

@@ -132,13 +132,14 @@ def band_outputs() -> dict:
     return {label: (lambda df, label=label: routing.band_output(df, label)) for label in (routing.LOW, routing.MEDIUM, routing.HIGH)}
 
 
-def clock_tumbling_counts(lines: DataFrame, size_s: int = 5) -> DataFrame:
+def clock_tumbling_counts(lines: DataFrame, size_s: int = 5, delay_ms: int = 0) -> DataFrame:
     """``word, window_start, window_end, label, cnt`` per 5-second arrival window; emit in append mode.
 
-    The watermark follows ``arrival_ts`` with no delay, since arrival time never
-    falls; a window is written once the watermark passes its end.
+    A window is written once a line arrives ``delay_ms`` after its end.  Lines that
+    come later than that are dropped, so raise the delay where files may land out of
+    the order of their arrival times.
     """
-    toks = words.tokenize(lines.withWatermark("arrival_ts", "0 seconds"), keep=("arrival_ts",))
+    toks = words.tokenize(lines.withWatermark("arrival_ts", f"{delay_ms} milliseconds"), keep=("arrival_ts",))
     counts = toks.groupBy("word", F.window("arrival_ts", f"{size_s} seconds")).agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(
         "word",
@@ -149,9 +150,16 @@ def clock_tumbling_counts(lines: DataFrame, size_s: int = 5) -> DataFrame:
     )
 
 
-def clock_sessions(lines: DataFrame, gap_s: int = 5) -> DataFrame:
-    """``word, session_start, session_end, cnt`` per arrival-time session; emit in append mode."""
-    toks = words.tokenize(lines.withWatermark("arrival_ts", "0 seconds"), keep=("arrival_ts",))
+def clock_sessions(lines: DataFrame, gap_s: int = 5, delay_ms: int = 1) -> DataFrame:
+    """``word, session_start, session_end, cnt`` per arrival-time session; emit in append mode.
+
+    A session is written once a line arrives ``delay_ms`` after its end, and lines
+    that come later than that are dropped.  The delay is 1 at least: a word that comes
+    back after exactly ``gap_s`` still belongs to its session.
+    """
+    if delay_ms < 1:
+        raise ValueError("a session needs a delay of at least 1 millisecond")
+    toks = words.tokenize(lines.withWatermark("arrival_ts", f"{delay_ms} milliseconds"), keep=("arrival_ts",))
     counts = toks.groupBy("word", F.session_window("arrival_ts", f"{gap_s} seconds")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -269,15 +277,16 @@ def reconciled_pairs(order_lines: DataFrame, receipt_lines: DataFrame) -> DataFr
     """Pairs of the two-stream reconciliation rule, each emitted once; stored rows never expire."""
     pays = reconcile.payments(order_lines)
     rcpts = reconcile.receipt_rows(receipt_lines)
-    null = F.lit(None)
+    # The other side's fields hold zeros, not nulls: a null would turn a column of integers into floats in pandas.
+    unused = F.lit(0)
     left = pays.select(
         F.col("pay_seq").alias("seq"), "tx_id", F.lit(reconcile.PAY).alias("side"),
         *[F.col(c) for c in _PAY_FIELDS],
-        *[null.cast(t).alias(c) for c, t in zip(_RECEIPT_FIELDS, ("bigint", "string", "bigint"))],
+        *[unused.cast(t).alias(c) for c, t in zip(_RECEIPT_FIELDS, ("bigint", "string", "bigint"))],
     )
     right = rcpts.select(
         F.col("receipt_seq").alias("seq"), "tx_id", F.lit(reconcile.RECEIPT).alias("side"),
-        *[null.cast(t).alias(c) for c, t in zip(_PAY_FIELDS, ("bigint", "bigint", "string", "bigint"))],
+        *[unused.cast(t).alias(c) for c, t in zip(_PAY_FIELDS, ("bigint", "bigint", "string", "bigint"))],
         *[F.col(c) for c in _RECEIPT_FIELDS],
     )
     both = left.unionByName(right)

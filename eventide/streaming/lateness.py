@@ -48,13 +48,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def _after_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What a batch left for the next one; nothing before the first batch.
+
+    A missing folder is an error: going on without it would lose open windows.
+    """
+    return spark.read.schema(schema).parquet(f"{path}/batch={batch_id}") if batch_id >= 0 else spark.createDataFrame([], schema)
+
+
 def _previous(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    if batch_id == 0:
-        return spark.createDataFrame([], MARK_SCHEMA), spark.createDataFrame([], WINDOW_STATE_SCHEMA)
-    prev = batch_id - 1
     return (
-        _read_or_empty(spark, f"{root}/mark/batch={prev}", MARK_SCHEMA),
-        _read_or_empty(spark, f"{root}/state/batch={prev}", WINDOW_STATE_SCHEMA),
+        _after_batch(spark, f"{root}/mark", batch_id - 1, MARK_SCHEMA),
+        _after_batch(spark, f"{root}/state", batch_id - 1, WINDOW_STATE_SCHEMA),
     )
 
 
@@ -250,13 +255,12 @@ def event_sessions_stream(root: str, gap: int = 5, delay: int = 2) -> Callable[[
         spark = batch.sparkSession
         readings = ingest.readings(batch.select("seq", "line")).persist()
         try:
-            mark = _read_or_empty(spark, f"{root}/mark/batch={batch_id - 1}", MARK_SCHEMA) if batch_id else (
-                spark.createDataFrame([], MARK_SCHEMA)
-            )
-            opened = _read_or_empty(spark, f"{root}/state/batch={batch_id - 1}", SESSION_STATE_SCHEMA) if batch_id else (
-                spark.createDataFrame([], SESSION_STATE_SCHEMA)
-            )
-            stepped = sessions_batch(readings, mark, opened, gap, delay).persist()
+            mark = _after_batch(spark, f"{root}/mark", batch_id - 1, MARK_SCHEMA)
+            opened = _after_batch(spark, f"{root}/state", batch_id - 1, SESSION_STATE_SCHEMA)
+            reached = _mark_after(readings, mark).first()["m"]
+            # Sessions of silent sensors close too, as soon as the watermark has passed them.
+            over = (F.col("kind") == "open") & (F.col("end") + delay <= F.lit(reached))
+            stepped = sessions_batch(readings, mark, opened, gap, delay).withColumn("kind", F.when(over, "done").otherwise(F.col("kind"))).persist()
             closed = stepped.filter(F.col("kind") == "done")
             _session_rows(closed).write.mode("overwrite").parquet(f"{root}/result/batch={batch_id}")
             stepped.filter(F.col("kind") == "open").drop("kind").write.mode("overwrite").parquet(
@@ -284,7 +288,7 @@ def _session_rows(sessions: DataFrame) -> DataFrame:
 def finish_sessions(spark: SparkSession, root: str) -> None:
     """End of input: close every session that is still open."""
     last_batch_id = last_batch(spark, root)
-    opened = _read_or_empty(spark, f"{root}/state/batch={last_batch_id}", SESSION_STATE_SCHEMA)
+    opened = _after_batch(spark, f"{root}/state", last_batch_id, SESSION_STATE_SCHEMA)
     _session_rows(opened).write.mode("overwrite").parquet(f"{root}/result/batch={last_batch_id + 1}")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from eventide.streaming import jobs, sinks, sources
 from eventide.streaming import lateness as stream_lateness
 
@@ -227,3 +229,20 @@ def test_union_of_two_line_streams_keeps_duplicates(spark):
     sinks.run_until_drained(sinks.append_table(jobs.union_lines(streams), out, chk))
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x")]
+
+
+def _sensor_batch(spark, rows):
+    return spark.createDataFrame([(seq, f"{sensor},{ts},{vc}") for seq, sensor, ts, vc in rows], "seq long, line string")
+
+
+def test_session_of_a_silent_sensor_is_written_when_it_closes(spark, tmp_path):
+    step = stream_lateness.event_sessions_stream(str(tmp_path))
+    step(_sensor_batch(spark, [(1, 1, 100, 5), (2, 2, 101, 5)]), 0)
+    step(_sensor_batch(spark, [(3, 2, 9000, 5)]), 1)
+    assert (1, 100, 105) in [tuple(r)[:3] for r in stream_lateness.read_sessions(spark, str(tmp_path)).collect()]
+    assert [r.id for r in spark.read.parquet(f"{tmp_path}/state/batch=1").collect()] == [2]
+
+
+def test_missing_state_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_lateness.event_sessions_stream(str(tmp_path))(_sensor_batch(spark, [(1, 1, 100, 5)]), 4)
