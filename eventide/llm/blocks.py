@@ -22,7 +22,8 @@ from eventide.llm.word_encoding import as_strings
 from eventide.session import cut_lineage
 
 #: Text of a block; a task needs some fifty times as much memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+CHUNK = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _BASE = 0x9E3779B97F4A7C15
@@ -43,7 +44,7 @@ def block_texts(block: pa.Table) -> tuple[np.ndarray, pa.LargeStringArray]:
     return block["doc_id"].to_numpy(), as_strings(block["text"])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
     up[0] = down[0] = 1
@@ -57,14 +58,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]``; equal bytes have equal hashes wherever they stand."""
-    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
+def _hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    up, down = _powers(1 << max(21, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[: len(sums)][starts])
 
 
+def run_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of every run of ``width`` bytes."""
+    return _hashes(data, slice(0, len(data) - width + 1), slice(width, None))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]``, for ascending ranges; equal bytes have equal hashes wherever they stand."""
+    found = [np.zeros(0, np.uint64)]
+    cuts = np.append(np.unique(np.searchsorted(starts, np.arange(0, len(data), CHUNK))), len(starts))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            found.append(_hashes(data[starts[a] : ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a]))
+    return np.concatenate(found)
+
+
 def sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
     """``least`` (minimum or maximum) over every run of ``width`` values."""
     done = 1

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.word_encoding import WordEncoder, as_strings, slices
+from eventide.llm.word_encoding import as_strings, slices, word_encoder
 
 ROWS_PER_BUCKET = 50_000
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int) -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             seen = 0
             for texts in slices(as_strings(batch.column("text"))):

@@ -159,20 +159,12 @@ def repeated_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return covered
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, other, first_word, n_words`` for each passage that nearly repeats one of an earlier document.
-
-    ``docs`` has ``doc_id`` and ``text``; further columns are ignored.  Words are
-    separated by ASCII white space and compared without regard to the case of A-Z.
-    ``other`` is the document with the smallest ``doc_id`` that the passage was
-    found in.  Texts of fewer than 50 words, null texts and rows without ``doc_id``
-    have no repeats; rows with one ``doc_id`` don't repeat each other.
-    """
-    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    candidates = cut_lineage(_candidates(named))
+def _offers(docs: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the words of earlier documents that its own may repeat: ``offers`` of ``other, first, words``."""
+    named = docs.select(F.col("doc_id").cast("long").alias("other"), "text").where("other IS NOT NULL")
+    candidates = cut_lineage(_candidates(named.withColumnRenamed("other", "doc_id")))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of ``other`` that a candidate is compared with, as hashes."""
         for batch in batches:
             for i in range(0, batch.num_rows, 64):
                 part = batch.slice(i, 64)
@@ -183,24 +175,40 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 own = [words[a:b].tobytes() for a, b in zip(low, np.minimum(high, start[1:]))]
                 yield pa.record_batch([*(part.column(c) for c in ("doc_id", "other", "first")), pa.array(own, pa.binary())], ["doc_id", "other", "first", "words"])
 
+    theirs = candidates.join(named, "other").mapInArrow(slices, "doc_id long, other long, first int, words binary")
+    return theirs.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("other", "first", "words")).alias("_offers"))
+
+
+def _spans(text: str, offers: list[dict]) -> dict[tuple[int, int], int]:
+    """First word and number of words of each repeated passage, with the smallest document that has it."""
+    words, found = words_of(pa.array([text], pa.large_string()))[0], {}
+    for offer in sorted(offers, key=lambda o: -o["other"]):
+        theirs = np.frombuffer(offer["words"], np.uint64)
+        own = words[offer["first"] :][: len(theirs)]
+        repeated = repeated_words(own, theirs[: len(own)])
+        for start, end in np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0)).reshape(-1, 2):
+            found[offer["first"] + int(start), int(end - start)] = offer["other"]
+    return found
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, other, first_word, n_words`` for each passage that nearly repeats one of an earlier document.
+
+    ``docs`` has ``doc_id`` and ``text``; further columns are ignored.  Words are
+    separated by ASCII white space and compared without regard to the case of A-Z.
+    ``other`` is the document with the smallest ``doc_id`` that the passage was
+    found in.  Texts of fewer than 50 words, null texts and rows without ``doc_id``
+    have no repeats; rows with one ``doc_id`` don't repeat each other.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 64):
-                part, rows = batch.slice(i, 64), []
-                words, of, _, _ = words_of(as_strings(part.column("text")))
-                start = np.searchsorted(of, np.arange(part.num_rows + 1))
-                for k, (doc, other, first, theirs) in enumerate(zip(*(part.column(c).to_pylist() for c in ("doc_id", "other", "first", "words")))):
-                    theirs = np.frombuffer(theirs, np.uint64)
-                    own = words[start[k] : start[k + 1]][first : first + len(theirs)]
-                    found = repeated_words(own, theirs[: len(own)])
-                    edges = np.flatnonzero(np.diff(found.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                    rows += [(doc, other, first + int(a), int(b - a)) for a, b in edges]
+            for doc, text, offers in zip(*batch.columns):
+                rows = [(doc.as_py(), other, *span) for span, other in _spans(text.as_py() or "", offers.as_py()).items()]
                 yield pa.record_batch([pa.array([r[j] for r in rows], pa.int64()) for j in range(4)], ["doc_id", "other", "first_word", "n_words"])
 
-    texts = named.withColumnRenamed("doc_id", "other")
-    theirs = candidates.join(texts, "other").mapInArrow(slices, "doc_id long, other long, first int, words binary")
-    found = theirs.join(named, "doc_id").mapInArrow(compare, "doc_id long, other long, first_word long, n_words long")
-    return found.groupBy("doc_id", "first_word", "n_words").agg(F.min("other").alias("other")).select("doc_id", "other", "first_word", "n_words")
+    named = docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
+    return named.join(_offers(docs), "_doc").mapInArrow(compare, "doc_id long, other long, first_word long, n_words long")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -210,23 +218,21 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     left keeps its row with an empty text.  ``n_chars``, if there is such a column,
     becomes the length of the text that is left.
     """
-    spans = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    names, at = docs.columns, docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
-                if spans:
-                    texts[i] = without(texts[i], [(s["first_word"], s["n_words"]) for s in spans])
-            at = names.index("text")
+            for i, offers in enumerate(batch.column("_offers")):
+                if offers.is_valid and texts[i]:
+                    texts[i] = without(texts[i], list(_spans(texts[i], offers.as_py())))
             columns = [batch.column(c) for c in names]
             columns[at] = pa.array(texts, pa.string())
             yield pa.record_batch(columns, names)
 
-    names = docs.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    joined = docs.join(spans, docs["doc_id"].cast("long") == spans["doc_id"], "left").select(*(docs[c] for c in names), "_spans")
-    left = joined.mapInArrow(cut, schema)
+    offers = _offers(docs)
+    left = docs.join(offers, docs["doc_id"].cast("long") == offers["_doc"], "left").drop("_doc").mapInArrow(cut, schema)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else left
 
 

@@ -18,14 +18,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
-from eventide.llm.blocks import Keys, are_shared, block_texts, in_blocks, mix, range_hashes, shared_keys, sliding
+from eventide.llm.blocks import CHUNK, Keys, are_shared, block_texts, in_blocks, mix, run_hashes, shared_keys, sliding
 from eventide.llm.word_encoding import text_bytes
 
 LENGTH = 50
 RUN = 16
-CHUNK = 1 << 20
 LONGEST = 1024
 
 
@@ -40,8 +40,7 @@ def snippets(at: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     doc_end[at] = True
     for start in range(0, len(data) - LENGTH + 1, CHUNK):
         part = data[start : start + CHUNK + LENGTH - 1]
-        grams = range_hashes(part, slice(0, len(part) - RUN + 1), slice(RUN, None))
-        keys = sliding(grams, LENGTH - RUN + 1, np.minimum)
+        keys = sliding(run_hashes(part, RUN), LENGTH - RUN + 1, np.minimum)
         here = np.arange(start, start + len(keys))
         inside = at[np.searchsorted(at, here, side="right")] >= here + LENGTH
         new = np.append(True, (keys[1:] != keys[:-1]) | ~inside[:-1] | doc_end[here[1:]])
@@ -197,7 +196,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def send(rows: pa.Table, own: pa.Table) -> pa.Table:
         block = Block(rows, own, count)
         parts, first = block.parts(), block.first
-        data = [block.data[_ragged(block.start[first[p]], block.count[first[p]] + LENGTH - 1)].tobytes() for p in parts]
+        data = [zstandard.compress(block.data[_ragged(block.start[first[p]], block.count[first[p]] + LENGTH - 1)].tobytes(), 1) for p in parts]
         return pa.table(
             {
                 "bucket": pa.array([int(block.bucket[p.start]) for p in parts], pa.int32()),
@@ -211,7 +210,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def answer(bucket: pa.Table) -> pa.Table:
         counts = [np.frombuffer(x.as_py(), np.uint16).astype(np.int64) for x in bucket["counts"]]
         size, doc = np.concatenate(counts) + LENGTH - 1, np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in bucket["docs"]])
-        data = np.frombuffer(b"".join(x.as_py() for x in bucket["data"]), np.uint8)
+        data = np.frombuffer(b"".join(zstandard.decompress(x.as_py()) for x in bucket["data"]), np.uint8)
         offsets = np.append(0, np.cumsum(size))
         strings = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         coded = strings.dictionary_encode()

@@ -19,15 +19,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.word_encoding import WordEncoder, as_strings, slices
+from eventide.llm.word_encoding import as_strings, slices, word_encoder
 
-FILE_TEXT_BYTES = 16 << 20
+#: Text of a file; a file is read back whole by one task.
+FILE_TEXT_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -52,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         written, index = 0, []
         for batch in batches:
             names = batch.column("doc_id").cast(pa.int64()).fill_null(int(NO_ID)).to_numpy()
@@ -124,16 +126,14 @@ def read_token_files(spark: SparkSession, folder: str, kind: np.dtype) -> DataFr
                         yield pa.record_batch(
                             [
                                 pa.array(names[i : i + 2000], pa.int64(), mask=names[i : i + 2000] == NO_ID),
-                                pa.array(np.full(len(own) - 1, part.as_py()), pa.int32()),
-                                pa.array(own[:-1], pa.int64()),
+                                pa.array(bases[part.as_py()] + own[:-1], pa.int64()),
                                 pa.array(np.diff(own), pa.int64()),
                                 pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, ends, pa.py_buffer(words)]),
                             ],
-                            ["doc_id", "part", "at", "n_tokens", "ids"],
+                            ["doc_id", "start", "n_tokens", "ids"],
                         )
 
-    # One row per file: the running total needs no more than that.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.mapInArrow(lengths, "part int, n long").select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    rows = files.mapInArrow(documents, "doc_id long, part int, at long, n_tokens long, ids binary")
-    return rows.join(bases, "part").select("doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
+    # One number per file, no more than Spark's own list of the files.
+    sizes = dict(sorted(map(tuple, files.mapInArrow(lengths, "part int, n long").collect())))
+    bases = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    return files.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -50,18 +50,19 @@ class TermAutomaton:
 
     def __init__(self, terms: list[str], stems: list[str]):
         trie: list[dict[int, int]] = [{}]
-        final, fuzzy, stem = [False], [False], [False]
+        final, fuzzy, stem, long = [False], [False], [False], [False]
         for term in sorted({*terms, *stems}):
             node, letters = 0, term.encode()
             for letter in letters:
                 if letter not in trie[node]:
                     trie[node][letter] = len(trie)
                     trie.append({})
-                    for marks in (final, fuzzy, stem):
+                    for marks in (final, fuzzy, stem, long):
                         marks.append(False)
                 node = trie[node][letter]
                 fuzzy[node] |= term in terms and len(letters) >= SHORTEST_FUZZY
             final[node], stem[node] = term in terms, term in stems
+            long[node] = term in terms and len(letters) >= SHORTEST_FUZZY
         letters = sorted({c for node in trie for c in node})
         self.classes = np.zeros(256, np.int64)  # 0: a letter in no term
         self.classes[letters] = np.arange(1, len(letters) + 1)
@@ -90,7 +91,7 @@ class TermAutomaton:
                 row.append(number[after])
             rows.append(row)
         self.table = np.array(rows, np.int32)
-        kinds = [[TERM if final[n] and not slips else STEM if stem[n] and not slips else SLIP if final[n] else OTHER for n, slips in x] for x in waiting]
+        kinds = [[TERM if final[n] and not slips else STEM if stem[n] and not slips else SLIP if long[n] else OTHER for n, slips in x] for x in waiting]
         self.kinds = np.array([min(x, default=OTHER) for x in kinds], np.int8)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -177,7 +178,7 @@ def _telling(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]]
 
     n_toxic, n_clean = int(toxic.sum()), int(len(toxic) - toxic.sum())
     bad = Counter(p for own, label in zip(words, toxic) if label for p in parts(own))
-    bad = {p: n for p, n in bad.items() if n >= max(3, 0.03 * n_toxic) and p[0].isalpha() and len(p[0]) > 2}
+    bad = {p: n for p, n in bad.items() if n >= max(5, 0.03 * n_toxic) and p[0].isalpha() and len(p[0]) > 2}
     good = Counter(p for own, label in zip(words, toxic) if not label for p in parts(own) if p in bad)
     # The share of toxic texts with the part less a multiple of the share of clean ones; of about equals the longer part.
     worth = sorted(((round(n / n_toxic - 6 * (good[p] + 0.5) / n_clean, 2), len(p[0]), *p) for p, n in bad.items()), reverse=True)

@@ -8,13 +8,18 @@ brings new ones, and the merges are the expensive part.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+SLICE_BYTES = 2 << 20
+#: Words that are remembered with their ids, about 40 bytes each.
+CACHED_WORDS = 600_000
 #: Marks that end a word; the apostrophe is missing because contractions are tokens of their own.
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?|")] = True
@@ -67,8 +72,6 @@ class WordEncoder:
     """A tokenizer with a bounded memory of the words that it has met."""
 
     def __init__(self, tokenizer_file: str):
-        import os
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -77,35 +80,48 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The place of each word in the memory."""
+    def _learn(self, words: pa.LargeStringArray) -> np.ndarray:
+        """The place of each of the distinct words in the memory."""
         if len(self.known) + len(words) > CACHED_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            first = len(self.known)
-            self.known.update(zip(new, range(first, first + len(new))))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        return np.fromiter((self.known[w] for w in words), np.int64, len(words))
+        place = pc.index_in(words, value_set=self.known)
+        new = words.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        if len(new):
+            place[place < 0] = len(self.known) + np.arange(len(new))
+            lengths, flat = array("q"), array("I")
+            for i in range(0, len(new), 5000):  # the tokenizer needs a kilobyte for each word at a time
+                for coded in self.tokenizer.encode_batch_fast(new.slice(i, 5000).to_pylist(), add_special_tokens=False):
+                    ids = coded.ids
+                    lengths.append(len(ids))
+                    flat.extend(ids)
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids = np.concatenate([self.ids, np.frombuffer(flat, np.uint32)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.frombuffer(lengths, np.int64))])
+        return place
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets of the texts in them."""
         at, data = text_bytes(texts)
-        cuts = np.union1d(word_starts(data), at)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[word_starts(data)] = cut[at] = True
+        cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.tobytes()))
         coded = words.dictionary_encode()
-        place = self._learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        place = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         lengths = self.starts[place + 1] - self.starts[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.starts[place] - ends[:-1], lengths) + np.arange(ends[-1])]
         return ids, ends[np.searchsorted(cuts, at)]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process: tasks that follow each other in one Python worker share what it remembers."""
+    return WordEncoder(tokenizer_file)
