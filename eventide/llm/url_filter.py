@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import cut_lineage
+
 DEPTH = 4
 
 
@@ -60,7 +62,7 @@ def templates(paths: DataFrame, least_rows: int = 5, least_share: float = 0.05)
     ``least_share`` of its parent's; otherwise it is a wildcard.  ``parent`` is the
     template without its last segment.
     """
-    tree = paths.withColumn("_segments", F.split("path", "/")).withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
+    tree = cut_lineage(paths).withColumn("_segments", F.split("path", "/")).withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
     for depth in range(1, DEPTH + 1):
         tree = tree.withColumn("_segment", F.get("_segments", F.lit(depth)))
         counts = tree.where("_segment IS NOT NULL").groupBy("host", "template", "_segment").agg(F.sum("n").alias("_own"))
@@ -71,7 +73,8 @@ def templates(paths: DataFrame, least_rows: int = 5, least_share: float = 0.05)
             .select("host", "template", "_segment", F.lit(True).alias("_kept"))
         )
         step = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("_kept"), F.col("_segment")).otherwise("*")))
-        tree = (
+        # Each level reads the one before it several times, so it is written down.
+        tree = cut_lineage(
             tree.join(kept, ["host", "template", "_segment"], "left")
             .withColumn("parent", F.when(F.col("_segment").isNull(), F.col("parent")).otherwise(F.col("template")))
             .withColumn("template", F.concat("template", step))
