@@ -19,12 +19,11 @@ all its accepted readings so far.  Too-late readings go to a side output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start_seconds
-from eventide.operators.running import running, running_count, running_max, running_sum
-from eventide.session import cut_lineage
+from eventide.operators.running import running, running_max
 
 ON_TIME, LATE_ACCEPTED, TOO_LATE = "on_time", "late_accepted", "too_late"
 
@@ -57,11 +56,10 @@ def trace_watermark(readings: DataFrame, delay_ms: int = 2000) -> DataFrame:
 def classify(readings: DataFrame, size_s: int = 5, delay_s: int = 2, lateness_s: int = 2) -> DataFrame:
     """Readings with ``window_start``, ``window_end``, ``m`` and ``class``.
 
-    The result is written to the checkpoint folder: several outputs (firings,
-    first readings, late rows) read it, and each would otherwise recompute the
-    running maximum over the whole log.
+    Write the result down (``cut_lineage``) before several outputs read it: each
+    would otherwise recompute the running maximum over the whole log.
     """
-    with_m = cut_lineage(with_prior_max(readings))
+    with_m = with_prior_max(readings)
     start = window_start_seconds(F.col("ts"), size_s)
     end = start + F.lit(size_s)
     cls = (
@@ -87,31 +85,26 @@ def firings(classified: DataFrame) -> DataFrame:
     firing whose sum covers all accepted readings so far.  ``ts`` is the
     window's first-arrived accepted reading.
     """
-    accepted = classified.filter(F.col("class") != TOO_LATE)
-    firsts = accepted.groupBy("id", "window_start").agg(F.min_by("ts", "seq").alias("ts"))
-    on_time = on_time_sums(classified).select("id", "window_start", "window_end", F.col("vc_sum").alias("on_time_sum"))
-
-    late = classified.filter(F.col("class") == LATE_ACCEPTED).select("seq", "id", "window_start", "window_end", "vc")
-    late = running(
-        late,
-        ["id", "window_start"],
-        ["seq"],
-        {"late_n": running_count(), "late_sum": running_sum(F.col("vc").cast("bigint"))},
-    )
-    refires = late.join(on_time.drop("window_end"), ["id", "window_start"], "left").select(
-        "id",
-        "window_start",
-        "window_end",
-        (F.when(F.col("on_time_sum").isNull(), F.lit(0)).otherwise(F.lit(1)) + F.col("late_n")).cast("int").alias("firing"),
-        (F.coalesce(F.col("on_time_sum"), F.lit(0)) + F.col("late_sum")).alias("vc_sum"),
+    window = ["id", "window_start", "window_end"]
+    on_time = F.col("class") == ON_TIME
+    windows = classified.filter(F.col("class") != TOO_LATE).groupBy(*window).agg(
+        F.min_by("ts", "seq").alias("ts"),
+        F.max(on_time.cast("int")).alias("fired"),
+        F.coalesce(F.sum(F.when(on_time, F.col("vc"))), F.lit(0)).cast("bigint").alias("on_time_sum"),
     )
-    first_firings = on_time.select(
-        "id", "window_start", "window_end", F.lit(1).alias("firing"), F.col("on_time_sum").alias("vc_sum")
+    # The accepted late readings of one sensor's window are few: they arrive within the allowed lateness.
+    so_far = Window.partitionBy(*window).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    late = classified.filter(F.col("class") == LATE_ACCEPTED).select(
+        *window, F.count(F.lit(1)).over(so_far).alias("late_n"), F.sum("vc").over(so_far).alias("late_sum")
     )
-    all_firings = first_firings.unionByName(refires)
-    return all_firings.join(firsts, ["id", "window_start"]).select(
-        "id", "window_start", "window_end", "firing", "ts", "vc_sum"
+    first_firings = windows.filter("fired = 1").select(*window, F.lit(1).alias("firing"), "ts", F.col("on_time_sum").alias("vc_sum"))
+    refires = late.join(windows, window).select(
+        *window,
+        (F.col("fired") + F.col("late_n")).cast("int").alias("firing"),
+        "ts",
+        (F.col("on_time_sum") + F.col("late_sum")).alias("vc_sum"),
     )
+    return first_firings.unionByName(refires)
 
 
 def too_late(classified: DataFrame) -> DataFrame:

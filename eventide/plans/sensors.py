@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import event_time
 from eventide.operators import ingest, lateness, routing, sensors, sessions
 from eventide.operators.running import running, running_max
-from eventide.session import fresh_dir, use_utc, write_result
+from eventide.session import cut_lineage, fresh_dir, use_utc, write_result
 from eventide.functions.parsing import SENSOR_FIELDS
 from eventide.sources.tables import read_log_lines
 
@@ -98,7 +98,7 @@ def sensor_window_sums_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_window_sums_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of the 5-second windows, with refirings for accepted late readings; too-late ones go to a side table."""
-    c = lateness.classify(sensor_readings(spark, folder), WINDOW_S, DELAY_S, LATENESS_S)
+    c = cut_lineage(lateness.classify(sensor_readings(spark, folder), WINDOW_S, DELAY_S, LATENESS_S))
     write_result(lateness.too_late(c), "late-readings")
     return write_result(lateness.firings(c), "window-firings")
 
