@@ -265,7 +265,10 @@ def _varied(page: list[tuple[str, str, float]], rng: np.random.Generator) -> lis
 
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
     """Fit a labeller on at most ``sample`` pages, chosen by a hash of their ids, and three variations of each."""
-    rows = pages.where("html IS NOT NULL").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    usable, order = pages.where("html IS NOT NULL").select("page_id", "html"), (F.xxhash64("page_id"), F.col("page_id"))
+    # Ids are chosen first, so that tasks return whole pages only for the sample.
+    chosen = F.broadcast(usable.select("page_id").orderBy(*order).limit(sample).withColumnRenamed("page_id", "_chosen"))
+    rows = usable.join(chosen, F.col("page_id").eqNullSafe(F.col("_chosen")), "left_semi").orderBy(*order).limit(sample).collect()
     rng, model = np.random.default_rng(3), BlockLabeller()
     own = [b[:400] for b in (blocks(r["html"]) for r in rows) if b]  # training only: a page of thousands of blocks teaches no more
     own += [_varied(b, rng) for b in own for _ in range(3)]
