@@ -36,14 +36,13 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and return each piece's place and checksum."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    packed = pack_documents(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into sequences of 2,048 tokens, with a checksum in place of each piece's ids."""
-    pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, size=2048)
-    pieces = cut_lineage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return packing.pack(pieces, 2048)
+    """``docs`` packed into sequences of 2,048 tokens: every piece with its ``ids`` and its place."""
+    return packing.pack(cut_lineage(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, size=2048)), 2048)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventide.llm import components, decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search
 
 RNG = random.Random(5)
@@ -138,6 +139,16 @@ def test_packing_uses_every_piece_once(docs):
     assert len(held) <= -(-sum(r.length for r in packed) // 256) + 1
 
 
+def test_packed_documents_keep_their_tokens(spark, docs):
+    from tokenizers import Tokenizer
+
+    plain, texts = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), {r.doc_id: r.text or "" for r in docs.collect()}
+    got: dict = {}
+    for row in corpus_pipeline.pack(spark, docs, "").orderBy("doc_id", "piece").collect():
+        got.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    assert got == {doc: [*plain.encode(text, add_special_tokens=False).ids, 0] for doc, text in texts.items()}
+
+
 def test_plan_keeps_counts():
     counts = {int(k): int(n) for k, n in zip(np.random.default_rng(2).integers(1, 101, 60), range(1, 61))}
     used: dict[int, int] = {}
