@@ -2,13 +2,15 @@
 
 Byte-pair merges never cross the start of a run of white space or the place
 where a letter meets a full stop or comma, so the ids of a text are the ids of
-its words put together.  A corpus repeats its words far more often than it
+its words put together.  The name of an added token, such as <|endoftext|>, is
+never cut.  A corpus repeats its words far more often than it
 brings new ones, and the merges are the expensive part.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -76,7 +78,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: The tokenizer finds these names in a text before it looks at words.
+        self.names = re.compile(b"|".join(sorted(names, key=len, reverse=True)), re.IGNORECASE) if names else None
         self._forget()
 
     def _forget(self) -> None:
@@ -108,11 +112,15 @@ class WordEncoder:
         """The ids of all texts, one after the other, and the offsets of the texts in them."""
         at, data = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[word_starts(data)] = cut[at] = True
+        cut[word_starts(data)] = True
+        raw = data.tobytes()
+        for name in self.names.finditer(raw) if self.names else ():
+            cut[name.start() + 1 : name.end()] = False
+        cut[at] = True
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.tobytes()))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
         coded = words.dictionary_encode()
         place = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         lengths = self.starts[place + 1] - self.starts[place]

@@ -10,10 +10,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from eventide.llm import components, decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search
+from eventide.llm import components, decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search, word_encoding
 
 RNG = random.Random(5)
 VOCABULARY = ["".join(RNG.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]
@@ -106,6 +107,16 @@ def test_leaks_survive_exchanged_words(spark, docs):
     assert left.count() == docs.count() + 1 and left.columns == docs.columns
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_added_tokens_are_encoded_as_tokens(name):
+    from tokenizers import Tokenizer
+
+    texts = ["one<|endoftext|>two", "a, <|endoftext|> b.", "<|endoftext|>", "<|endof", "text|> c", "<|ENDOFTEXT|> d", "x  <|endoftext|>  y|z"]
+    ids, at = word_encoding.word_encoder(tokenizer(name)).encode(pa.array(texts, pa.large_string()))
+    plain = Tokenizer.from_file(tokenizer(name))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("end_id", [0, 2])
 def test_token_files_round_trip(spark, docs, tmp_path, end_id):
     from tokenizers import Tokenizer
