@@ -37,9 +37,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     more columns are ignored.  An item is held if at least ``share`` of its words
-    stand in the document in the item's order.  Words count if a neighbour matches
-    too; a passage that words were put into or taken out of lies on the document in
-    several ways, whose matches add up.  Items of fewer than six words take no part.
+    stand in the document in the item's order.  A passage that words were put into or
+    taken out of lies on the document in several ways, whose matches add up: all equal
+    words count in one of them, and in the others those with a neighbour that matches too.  Items of fewer than six words take no part.
     """
     items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") >= SPAN).distinct()
     seeds = _seeds(items, "item_at").select("seed", "item_id", "item_at").distinct()
@@ -60,13 +60,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
     )
     lies = (
         found.withColumn("same", same)
-        .select("doc_id", "item_id", "first_word", F.size("item").alias("item_words"), F.size(beside).alias("matched"))
-        .groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.max("matched").alias("matched"))
+        .select("doc_id", "item_id", "first_word", F.size("item").alias("item_words"), F.size(beside).alias("matched"), F.size(F.filter("same", lambda s: s)).alias("equal"))
+        .groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.max("matched").alias("matched"), F.max("equal").alias("equal"))
     )
     # The ways in which a passage lies on a document differ by a few words; another copy of it lies elsewhere.
     near = F.floor(F.col("first_word") / F.col("item_words"))
     counted = lies.select("*", F.explode(F.array(near, near + 1)).alias("near")).groupBy("doc_id", "item_id", "item_words", "near").agg(
-        F.least(F.sum("matched"), F.col("item_words")).alias("matched_words"), F.min("first_word").alias("first_word")
+        F.least(F.sum("matched") + F.max(F.col("equal") - F.col("matched")), F.col("item_words")).alias("matched_words"), F.min("first_word").alias("first_word")
     )
     return (
         counted.where(F.col("matched_words") >= share * F.col("item_words"))

@@ -107,6 +107,14 @@ def test_leaks_survive_exchanged_words(spark, docs):
     assert left.count() == docs.count() + 1 and left.columns == docs.columns
 
 
+def test_leaks_count_single_equal_words(spark):
+    item = words(30).split()
+    changed = ["new" if i in (7, 9, 11, 13, 15, 17) else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(changed), "x"), (2, " ".join(["new", *changed[1:]]), "x")], DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.matched_words) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(1, 24)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_names_of_added_tokens_are_encoded_as_tokens(name):
     from tokenizers import Tokenizer
