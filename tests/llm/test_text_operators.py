@@ -89,6 +89,12 @@ def test_simhash_groups(docs):
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
 
 
+def test_near_copies_go_and_rows_without_id_stay(spark, docs):
+    more = spark.createDataFrame([(None, words(80), "x"), (5, words(80), "x")], DOCS)
+    left = [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.union(more), "").collect()]
+    assert left.count(None) == 2 and left.count(5) == 2 and 20 in left and 21 not in left
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 50), (60, 60), (100, 50)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
