@@ -8,11 +8,10 @@ function.
 
 1. Documents name their windows by the smallest hashes, and windows that no other
    document shares are dropped.
-2. Each remaining window meets the earliest document with the same smallest hash.
-   Where the windows of enough hash functions overlap on both sides, the two
-   documents may share a passage there.
-3. The passages are compared word for word.  A run of 50 words is a repeat if its
-   five-word shingles have a Jaccard similarity of 0.8 or more.
+2. Where the windows of two hash functions cross, they meet the earliest document with
+   the same two smallest hashes, and the two texts are compared around them.  A run of 50 words is a repeat if the
+   sets of its five-word shingles and of a run there have a Jaccard similarity of
+   0.8 or more, so words may be exchanged, put in or left out.
 """
 
 from __future__ import annotations
@@ -26,16 +25,15 @@ from pyspark.sql import functions as F
 
 from eventide.llm.blocks import Keys, are_shared, block_texts, in_blocks, mix, range_hashes, shared_keys, sliding
 from eventide.llm.word_encoding import as_strings, text_bytes
-from eventide.session import cut_lineage, write_result
+from eventide.session import write_result
 
 WORDS = 50
 SHINGLE = 5
 SHINGLES = WORDS - SHINGLE + 1
-FUNCTIONS = 4
-ENOUGH = 2
+FUNCTIONS = 6
 SIMILARITY = 0.8
-#: Equal shingles of two runs for that similarity: equal / (2 * SHINGLES - equal) is at least SIMILARITY.
-EQUAL = int(np.ceil(2 * SHINGLES * SIMILARITY / (1 + SIMILARITY) - 1e-9))
+#: Shingles that one of two runs of that similarity can have alone.
+ALONE = int(SHINGLES / SIMILARITY + 1e-9) - SHINGLES
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -88,10 +86,8 @@ def windows(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndar
     words, text, _, _ = words_of(texts)
     if len(words) < SHINGLE:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
-    count = len(words) - SHINGLE + 1
-    shingles = np.zeros(count, np.uint64)
-    for i in range(SHINGLE):
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
+    shingles = _shingles(words)
+    count = len(shingles)
     own = np.flatnonzero(text[:count] == text[SHINGLE - 1 :])
     shingles, of = shingles[own], text[own]
     start = np.searchsorted(text, np.arange(len(texts)))  # first word of each text
@@ -108,12 +104,29 @@ def windows(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return keys[order], of[order], rows[order]
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Where two documents may share a passage: ``doc_id, other, shift, first, last``.
+def crossings(keys: np.ndarray, of: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows of two hash functions have a run in common: key, text number and (place, first, last).
 
-    ``other`` is the earlier document; word ``i`` of ``doc_id`` lies on word
-    ``i + shift`` of ``other``, for shingles from ``first`` to ``last``.
+    The key stands for both smallest hashes, so that a common phrase alone seldom leads from text to text.
     """
+    order = np.lexsort((found[:, 3], found[:, 0], of))
+    keys, of, found = keys[order], of[order], found[order]
+    out, step = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 3), np.int64))], 1
+    while step < len(keys):
+        a, b = found[:-step], found[step:]
+        near = (of[:-step] == of[step:]) & (b[:, 0] - a[:, 0] < SHINGLES)
+        if not near.any():
+            break
+        first, last = np.maximum(a[:, 1], b[:, 1]), np.minimum(a[:, 2], b[:, 2])
+        run = np.maximum(first, b[:, 0] - SHINGLES + 1) <= np.minimum(a[:, 0], last - SHINGLES + 1)
+        i = np.flatnonzero(near & run & (a[:, 3] != b[:, 3]))
+        out.append((mix(keys[i] + keys[i + step]), of[i], np.column_stack([a[i, 0], first[i], last[i]])))
+        step += 1
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _shared_windows(docs: DataFrame) -> DataFrame:
+    """Crossings of the windows whose smallest hashes other documents have too: ``key, doc_id, place, first, last``."""
     blocks, count = in_blocks(docs)
     answers = shared_keys(blocks, count, lambda texts: windows(texts)[:2])
 
@@ -121,37 +134,80 @@ def _candidates(docs: DataFrame) -> DataFrame:
         ids, texts = block_texts(rows)
         keys, of, found = windows(texts)
         shared = are_shared(Keys(keys, count), own)
-        columns = {"key": keys[shared].view(np.int64), "doc_id": ids[of[shared]]}
-        columns |= {name: found[shared, i].astype(np.int32) for i, name in enumerate(("place", "first", "last", "function"))}
+        keys, of, found = crossings(keys[shared], of[shared], found[shared])
+        columns = {"key": keys.view(np.int64), "doc_id": ids[of]}
+        columns |= {name: found[:, i].astype(np.int32) for i, name in enumerate(("place", "first", "last"))}
         return pa.table(columns)
 
-    schema = "key long, doc_id long, place int, first int, last int, function int"
-    shared = write_result(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(kept, schema), "windows")
-    earliest = shared.groupBy("key").agg(F.min(F.struct("doc_id", "place", "first", "last")).alias("hub"))
-    met = shared.join(earliest, "key").where(F.col("doc_id") > F.col("hub.doc_id")).withColumn("shift", F.col("hub.place") - F.col("place"))
-    common = met.select(
-        "doc_id", F.col("hub.doc_id").alias("other"), "shift", "function",
-        F.greatest("first", F.col("hub.first") - F.col("shift")).alias("first"), F.least("last", F.col("hub.last") - F.col("shift")).alias("last"),
-    ).where(F.col("last") - F.col("first") + 1 >= SHINGLES)
-    return (
-        common.groupBy("doc_id", "other", "shift")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count_distinct("function").alias("functions"))
-        .where(F.col("functions") >= ENOUGH).drop("functions")
-    )
+    schema = "key long, doc_id long, place int, first int, last int"
+    return write_result(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(kept, schema), "windows")
+
+
+def _alike(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each row of two tables of shingles, whether the two sets are similar enough."""
+    found = np.zeros(len(own), bool)
+    for i in range(0, len(own), 4096):
+        a, b = own[i : i + 4096], other[i : i + 4096]
+        one, two, both = (1 + np.count_nonzero(np.diff(np.sort(x, axis=1), axis=1), axis=1) for x in (a, b, np.hstack([a, b])))
+        found[i : i + 4096] = one + two - both >= SIMILARITY * both - 1e-9
+    return found
+
+
+def _shingles(words: np.ndarray) -> np.ndarray:
+    count = max(0, len(words) - SHINGLE + 1)
+    found = np.zeros(count, np.uint64)
+    for i in range(SHINGLE):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
+    return found
 
 
-def repeated_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which words of ``own`` lie in a near repeat of the words of ``other`` at the same places."""
-    same = (own == other).astype(np.int64)
-    if len(same) < WORDS:
-        return np.zeros(len(same), bool)
-    equal = sliding(same, SHINGLE, np.minimum)
-    sums = np.append(0, np.cumsum(equal))
-    runs = np.flatnonzero(sums[SHINGLES:] - sums[:-SHINGLES] >= EQUAL)
-    size = len(same) + 1
-    covered = np.cumsum(np.bincount(runs, minlength=size) - np.bincount(runs + WORDS, minlength=size))[:-1] > 0
+def repeated_words(own: np.ndarray, other: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Which words of ``own`` lie in a near repeat of a run of ``other``.
+
+    Word ``i`` of ``own`` is thought to lie on word ``i + shift`` of ``other``; runs up
+    to a run's length away from there are compared where equal shingles lead to them.
+    """
+    covered = np.zeros(len(own), bool)
+    mine, theirs = _shingles(own), _shingles(other)
+    if min(len(mine), len(theirs)) < SHINGLES:
+        return covered
+    order = np.argsort(theirs, kind="stable")
+    low, high = (np.searchsorted(theirs[order], mine, side=side) for side in ("left", "right"))
+    known = high > low
+    # A lower bound of the distinct shingles that each run has alone: repetitions close to each other count once.
+    by_value = np.argsort(mine, kind="stable")
+    again = np.zeros(len(mine), bool)
+    again[by_value[1:]] = (mine[by_value[1:]] == mine[by_value[:-1]]) & (np.diff(by_value) < SHINGLES)
+    alone = np.append(0, np.cumsum(~known & ~again))
+    left = np.flatnonzero(alone[SHINGLES:] - alone[:-SHINGLES] <= ALONE)
+    if not len(left):
+        return covered
+    at = np.flatnonzero(known)
+    ways = np.concatenate([order[low[at]] - at, order[high[at] - 1] - at]) - shift
+    ways = ways[np.abs(ways) < SHINGLES]
+    runs, their_runs = (np.lib.stride_tricks.sliding_window_view(x, SHINGLES) for x in (mine, theirs))
+    found = []
+    for way in sorted(range(min(ways, default=0), max(ways, default=0) + 1), key=abs):
+        to = left + shift + way
+        fits = (to >= 0) & (to < len(their_runs))
+        # Equal runs need no sets.
+        low, high = max(0, -shift - way), min(len(mine), len(theirs) - shift - way)
+        differ = np.ones(len(mine), np.int64)
+        differ[low:high] = mine[low:high] != theirs[low + shift + way : high + shift + way]
+        sums = np.append(0, np.cumsum(differ))
+        similar = sums[left + SHINGLES] == sums[left]
+        fits &= ~similar
+        for i in range(0, len(left), 4096):
+            part = i + np.flatnonzero(fits[i : i + 4096])
+            similar[part] = _alike(runs[left[part]], their_runs[to[part]])
+        found.append(left[similar])
+        left = left[~similar]
+        if not len(left):
+            break
+    found, size = np.concatenate(found), len(own) + 1
+    covered = np.cumsum(np.bincount(found, minlength=size) - np.bincount(found + WORDS, minlength=size))[:-1] > 0
     # A run may reach a little beyond the passage: each stretch ends with the equal shingles at its ends.
-    in_equal = np.cumsum(np.bincount(np.flatnonzero(equal), minlength=size) - np.bincount(np.flatnonzero(equal) + SHINGLE, minlength=size))[:-1] > 0
+    in_equal = np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + SHINGLE, minlength=size))[:-1] > 0
     for start, end in np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).reshape(-1, 2):
         held = np.flatnonzero(in_equal[start:end])
         covered[start : start + held[0]] = False
@@ -159,36 +215,86 @@ def repeated_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _offers(docs: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the words of earlier documents that its own may repeat: ``offers`` of ``other, first, words``."""
-    named = docs.select(F.col("doc_id").cast("long").alias("other"), "text").where("other IS NOT NULL")
-    candidates = cut_lineage(_candidates(named.withColumnRenamed("other", "doc_id")))
+def _compared(met: DataFrame, named: DataFrame) -> DataFrame:
+    """The repeats around meetings of two windows: ``doc_id, text_key, other, first_word, n_words``.
+
+    ``met`` has ``doc_id, place, first, last`` of a window and, as ``hub``, the same of
+    an earlier document's.  ``text_key`` tells texts with one ``doc_id`` apart.
+    """
+    shift = F.col("hub.place") - F.col("place")
+    near = met.select(
+        "doc_id", F.col("hub.doc_id").alias("other"), shift.alias("shift"),
+        F.greatest("first", F.col("place") - SHINGLES + 1).alias("first"), F.least("last", F.col("place") + SHINGLES - 1).alias("last"),
+    )
+    near = write_result(near.groupBy("doc_id", "other", "shift").agg(F.min("first").alias("first"), F.max("last").alias("last")), "meetings")
+    sides = F.array(
+        F.struct(F.col("doc_id").alias("source"), F.col("first").alias("low"), (F.col("last") + SHINGLE).alias("high")),
+        F.struct(
+            F.col("other").alias("source"), F.greatest(F.lit(0), F.col("first") + F.col("shift") - SHINGLES).alias("low"),
+            (F.col("last") + F.col("shift") + SHINGLE + SHINGLES).alias("high"),
+        ),
+    )
+    asked = near.select("doc_id", "other", "shift", "first", F.explode(sides).alias("side")).select("doc_id", "other", "shift", "first", "side.*")
+    asked = asked.groupBy("source").agg(F.collect_list(F.struct("doc_id", "other", "shift", "first", "low", "high")).alias("asked"))
+    names = ["doc_id", "other", "shift", "first", "low"]
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 64):
-                part = batch.slice(i, 64)
-                words, of, _, _ = words_of(as_strings(part.column("text")))
-                start = np.searchsorted(of, np.arange(part.num_rows + 1))
-                low = start[:-1] + part.column("first").to_numpy() + part.column("shift").to_numpy()
-                high = start[:-1] + part.column("last").to_numpy() + part.column("shift").to_numpy() + SHINGLE
-                own = [words[a:b].tobytes() for a, b in zip(low, np.minimum(high, start[1:]))]
-                yield pa.record_batch([*(part.column(c) for c in ("doc_id", "other", "first")), pa.array(own, pa.binary())], ["doc_id", "other", "first", "words"])
-
-    theirs = candidates.join(named, "other").mapInArrow(slices, "doc_id long, other long, first int, words binary")
-    return theirs.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("other", "first", "words")).alias("_offers"))
-
-
-def _spans(text: str, offers: list[dict]) -> dict[tuple[int, int], int]:
-    """First word and number of words of each repeated passage, with the smallest document that has it."""
-    words, found = words_of(pa.array([text], pa.large_string()))[0], {}
-    for offer in sorted(offers, key=lambda o: -o["other"]):
-        theirs = np.frombuffer(offer["words"], np.uint64)
-        own = words[offer["first"] :][: len(theirs)]
-        repeated = repeated_words(own, theirs[: len(own)])
-        for start, end in np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0)).reshape(-1, 2):
-            found[offer["first"] + int(start), int(end - start)] = offer["other"]
-    return found
+            for i in range(batch.num_rows):
+                words = words_of(as_strings(batch.column("text").slice(i, 1)))[0].astype(np.uint32)
+                wanted = batch.column("asked").slice(i, 1).flatten()
+                for j in range(0, len(wanted), 1000):
+                    part = pa.RecordBatch.from_struct_array(wanted.slice(j, 1000))
+                    cut = [words[a:b].tobytes() for a, b in zip(part.column("low").to_numpy(), part.column("high").to_numpy())]
+                    same = [pa.repeat(batch.column(c)[i], len(part)) for c in ("source", "text_key")]
+                    yield pa.record_batch([*(part.column(c) for c in names), *same, pa.array(cut, pa.binary())], [*names, "source", "text_key", "words"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, other, shift, first, texts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other", "shift", "first", "texts"))):
+                for own in (t for t in texts if t["source"] == doc):
+                    for their in (t for t in texts if t["source"] == other):
+                        a, b = (np.frombuffer(t["words"], np.uint32).astype(np.uint64) for t in (own, their))
+                        edges = np.diff(repeated_words(a, b, first + shift - their["low"]).astype(np.int8), prepend=0, append=0)
+                        rows += [(doc, own["text_key"], other, first + int(x), int(y - x)) for x, y in np.flatnonzero(edges).reshape(-1, 2)]
+            yield pa.record_batch([pa.array([r[j] for r in rows], pa.int64()) for j in range(5)], ["doc_id", "text_key", "other", "first_word", "n_words"])
+
+    fetched = asked.join(named.withColumnRenamed("doc_id", "source"), "source").mapInArrow(
+        slices, "doc_id long, other long, shift int, first int, low int, source long, text_key long, words binary"
+    )
+    pairs = fetched.groupBy("doc_id", "other", "shift", "first").agg(F.collect_list(F.struct("source", "low", "text_key", "words")).alias("texts"))
+    return write_result(pairs.mapInArrow(compare, "doc_id long, text_key long, other long, first_word long, n_words long"), "repeats")
+
+
+def _repeats(docs: DataFrame) -> DataFrame:
+    """All repeats, as ``doc_id, text_key, other, first_word, n_words``."""
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
+    shared = _shared_windows(named.select("doc_id", "text"))
+    window = F.struct("doc_id", "place", "first", "last")
+    earliest = shared.groupBy("key").agg(F.min(window).alias("hub"))
+    met = shared.join(earliest, "key").where(F.col("doc_id") > F.col("hub.doc_id"))
+    return _compared(met, named)
+
+
+def whole_passages(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans of one text, as (other, first word, number of words), joined where they overlap in one other document.
+
+    A passage that lies within another one is left out.
+    """
+    joined: list[tuple[int, int, int]] = []
+    for other, first, count in sorted(spans):
+        if joined and joined[-1][0] == other and first <= joined[-1][1] + joined[-1][2]:
+            _, start, length = joined[-1]
+            joined[-1] = (other, start, max(length, first + count - start))
+        else:
+            joined.append((other, first, count))
+    kept, end = [], -1
+    for other, first, count in sorted(joined, key=lambda s: (s[1], -s[2], s[0])):
+        if first + count > end:
+            kept.append((other, first, count))
+            end = first + count
+    return kept
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -201,14 +307,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     have no repeats; rows with one ``doc_id`` don't repeat each other.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, offers in zip(*batch.columns):
-                rows = [(doc.as_py(), other, *span) for span, other in _spans(text.as_py() or "", offers.as_py()).items()]
-                yield pa.record_batch([pa.array([r[j] for r in rows], pa.int64()) for j in range(4)], ["doc_id", "other", "first_word", "n_words"])
+            rows = [(doc, *p) for doc, spans in zip(*(c.to_pylist() for c in batch.columns)) for p in whole_passages([tuple(s.values()) for s in spans])]
+            yield pa.record_batch([pa.array([r[j] for r in rows], pa.int64()) for j in range(4)], ["doc_id", "other", "first_word", "n_words"])
 
-    named = docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
-    return named.join(_offers(docs), "_doc").mapInArrow(compare, "doc_id long, other long, first_word long, n_words long")
+    spans = _repeats(docs).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("other", "first_word", "n_words")).alias("spans"))
+    return spans.select("doc_id", "spans").mapInArrow(join, "doc_id long, other long, first_word long, n_words long")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -223,16 +328,17 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, offers in enumerate(batch.column("_offers")):
-                if offers.is_valid and texts[i]:
-                    texts[i] = without(texts[i], list(_spans(texts[i], offers.as_py())))
+            for i, spans in enumerate(batch.column("_spans")):
+                if spans.is_valid:
+                    texts[i] = without(texts[i], [(s["first_word"], s["n_words"]) for s in spans.as_py()])
             columns = [batch.column(c) for c in names]
             columns[at] = pa.array(texts, pa.string())
             yield pa.record_batch(columns, names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    offers = _offers(docs)
-    left = docs.join(offers, docs["doc_id"].cast("long") == offers["_doc"], "left").drop("_doc").mapInArrow(cut, schema)
+    spans = _repeats(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
+    same = (docs["doc_id"].cast("long") == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    left = docs.join(spans, same, "left").drop("_doc", "_text").mapInArrow(cut, schema)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else left
 
 

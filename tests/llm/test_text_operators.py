@@ -82,6 +82,17 @@ def test_passages_are_found_and_cut(docs):
     assert passages.find_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_with_words_put_in_or_left_out(spark):
+    rows, want = [], {}
+    for i in range(0, 200, 2):
+        passage = words(60).split()
+        changed = passage[:30] + ["new"] + passage[30:] if i % 4 else passage[:30] + passage[31:]
+        rows += [(i, " ".join([words(20), *passage, words(20)]), "x"), (i + 1, " ".join([words(30), *changed, words(9)]), "x")]
+        want[i + 1] = (i, 30, len(changed))
+    got = {r.doc_id: (r.other, r.first_word, r.n_words) for r in passages.find_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == want
+
+
 def test_simhash_groups(docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, shingle=4, distance=4).collect()}
     assert len(got) == docs.count() and got[21].component_id == 20 and got[44].component_id == 40 == got[42].component_id
