@@ -12,6 +12,8 @@ function.
    the same two smallest hashes, and the two texts are compared around them.  A run of 50 words is a repeat if the
    sets of its five-word shingles and of a run there have a Jaccard similarity of
    0.8 or more, so words may be exchanged, put in or left out.
+3. Crossings that this found no repeat for meet all other earlier documents with
+   their hashes, from the earliest on, in rounds of a bounded number of meetings.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ FUNCTIONS = 6
 SIMILARITY = 0.8
 #: Shingles that one of two runs of that similarity can have alone.
 ALONE = int(SHINGLES / SIMILARITY + 1e-9) - SHINGLES
+#: Meetings of a round, if there are more than windows.
+MEETINGS = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -267,6 +271,13 @@ def _compared(met: DataFrame, named: DataFrame) -> DataFrame:
     return write_result(pairs.mapInArrow(compare, "doc_id long, text_key long, other long, first_word long, n_words long"), "repeats")
 
 
+def _without_repeat(met: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The crossings whose place lies in none of the repeats."""
+    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
+    inside = F.exists("_spans", lambda s: (s["first_word"] <= F.col("place")) & (F.col("place") + SHINGLE <= s["first_word"] + s["n_words"]))
+    return met.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).drop("_spans")
+
+
 def _repeats(docs: DataFrame) -> DataFrame:
     """All repeats, as ``doc_id, text_key, other, first_word, n_words``."""
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
@@ -274,7 +285,29 @@ def _repeats(docs: DataFrame) -> DataFrame:
     window = F.struct("doc_id", "place", "first", "last")
     earliest = shared.groupBy("key").agg(F.min(window).alias("hub"))
     met = shared.join(earliest, "key").where(F.col("doc_id") > F.col("hub.doc_id"))
-    return _compared(met, named)
+    found = _compared(met, named)
+    waiting = write_result(_without_repeat(met, found).withColumnRenamed("hub", "tried"), "waiting")
+
+    # What is left meets the other holders of its hash; a pair of documents meets in one round with all its windows.
+    holders = shared.select("key", window.alias("hub"))
+    sizes = waiting.groupBy("key").agg(F.count("*").alias("n")).join(shared.groupBy("key").agg((F.count("*") - 1).alias("m")), "key")
+    meetings = sizes.agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0
+    rounds = -(-meetings // max(MEETINGS, shared.count()))
+    if not rounds:
+        return found
+    steps = [i / rounds for i in range(1, rounds)]
+    asked = holders.join(waiting.select("key").distinct(), "key", "left_semi")
+    ends = sorted(set(asked.select(F.col("hub.doc_id").alias("doc_id")).approxQuantile("doc_id", steps, 0.1 / rounds))) if steps else []
+    for low, high in zip([None, *ends], [*ends, None]):
+        part = holders
+        part = part.where(F.col("hub.doc_id") > int(low)) if low is not None else part
+        part = part.where(F.col("hub.doc_id") <= int(high)) if high is not None else part
+        again = waiting.join(part, "key").where((F.col("hub") > F.col("tried")) & (F.col("hub.doc_id") < F.col("doc_id")))
+        more = _compared(again, named)
+        found = found.union(more)
+        if high is not None:
+            waiting = write_result(_without_repeat(waiting, more), "waiting")
+    return found
 
 
 def whole_passages(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:

@@ -93,6 +93,23 @@ def test_passages_with_words_put_in_or_left_out(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("meetings", [1, 2_000_000])
+def test_passages_repeat_a_later_holder(spark, monkeypatch, meetings):
+    monkeypatch.setattr(passages, "MEETINGS", meetings)
+    rows, want = [], set()
+    for i in range(0, 300, 3):
+        first = words(60).split()
+        if i % 2:  # each is a near copy of the one before it only
+            second = [*first[:20], "new", *first[21:]]
+            third = [*second[:40], "newer", *second[41:]]
+            want |= {i + 1, i + 2}
+        else:  # the first holds too little of what the others share
+            second = third = [*first[:40], *words(20).split()]
+            want.add(i + 2)
+        rows += [(i + k, " ".join([words(20), *p, words(20)]), "x") for k, p in enumerate((first, second, third))]
+    assert {r.doc_id for r in passages.find_repeats(spark.createDataFrame(rows, DOCS)).collect()} == want
+
+
 def test_simhash_groups(docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs, shingle=4, distance=4).collect()}
     assert len(got) == docs.count() and got[21].component_id == 20 and got[44].component_id == 40 == got[42].component_id
