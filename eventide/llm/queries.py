@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search
+from eventide.llm import decontaminate, html_text, packing, passages, posting_lists, repeats, simhash, token_files, toxicity, url_filter, vector_search
 from eventide.session import cut_lineage, fresh_dir
 from eventide.sources.tables import read_table
 
@@ -94,3 +94,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that nearly repeats one of an earlier document, with that document."""
     return passages.find_repeats(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth one among all others, by Euclidean distance."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return posting_lists.search(vectors, vectors.where("vec_id % 100 = 0"), 10)
