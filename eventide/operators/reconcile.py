@@ -154,3 +154,26 @@ def pay_timeouts(events: DataFrame, limit_s: int = 900) -> DataFrame:
     return per_order.filter(F.col("create_time").isNotNull()).select(
         "order_id", "create_time", "pay_time", status.alias("status")
     )
+
+
+def order_ledger(events: DataFrame, rcpts: DataFrame) -> DataFrame:
+    """One row per order with its creation, payment, receipt, cancellation and refund.
+
+    ``events`` are parsed order events, ``rcpts`` the rows of ``receipt_rows``.  Each kind counts from its
+    earliest event.  An order may be paid under several ``tx_id``s and a ``tx_id`` may serve several orders,
+    so both sides are reduced to one row per link before they meet: the different ``tx_id``s of an
+    order, and the earliest receipt of a ``tx_id``.  Ties go to the lowest ``seq``.
+    """
+    kinds = ("create", "pay", "cancel", "refund")
+    time = {kind: F.when(F.col("event_type") == kind, F.col("event_time")) for kind in kinds}
+    paid = F.when(F.col("event_type") == "pay", F.struct("event_time", "seq"))
+    orders = events.where(F.col("event_type").isin(*kinds)).groupBy("order_id").agg(
+        *[F.min(time[kind]).alias(f"{kind}_time") for kind in kinds], F.min_by("tx_id", paid).alias("tx_id")
+    )
+    first = F.min(F.struct("receipt_time", "receipt_seq", "pay_channel")).alias("receipt")
+    links = events.where("event_type = 'pay'").select("order_id", "tx_id").distinct()
+    payments = links.join(rcpts.groupBy("tx_id").agg(first), "tx_id", "left").groupBy("order_id").agg(F.count("*").alias("payments"), F.min("receipt").alias("receipt"))
+    return orders.join(payments, "order_id", "left").select(
+        "order_id", "create_time", "pay_time", "tx_id", F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+        "receipt.receipt_time", "receipt.pay_channel", "cancel_time", "refund_time",
+    )

@@ -69,3 +69,15 @@ def count_windows(running_counts: DataFrame, size: int = 5) -> DataFrame:
         F.lit(size).cast("bigint").alias("cnt"),
         F.col("line_id").alias("last_line_id"),
     )
+
+
+def index_files(lines: DataFrame) -> DataFrame:
+    """``file_name, word, cnt, files, weight``: how often each word stands in each file, and how characteristic it is.
+
+    ``weight`` is ``cnt * ln(all files / files with the word)``: 0 for a word that is in every file.  The
+    empty token is no word, and files without words still count.
+    """
+    found = tokenize(lines, keep=("file_name",)).where("word <> ''").groupBy("file_name", "word").agg(F.count("*").alias("cnt"))
+    files = found.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.agg(F.countDistinct("file_name")).scalar()
+    return found.join(files, "word").select("file_name", "word", "cnt", "files", (F.col("cnt") * F.log(total / F.col("files"))).alias("weight"))

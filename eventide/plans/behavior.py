@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import BEHAVIOR_FIELDS
-from eventide.operators import ingest, sketches, traffic
+from eventide.operators import ingest, journeys, sketches, traffic
 from eventide.session import fresh_dir, use_utc, write_result
 from eventide.sources.tables import read_log_lines
 
@@ -80,6 +80,31 @@ def user_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.funnel(behavior_rows(spark, folder))
 
 
+def page_view_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Each user's page views in sessions that end after ``gap`` seconds without one, with entry and exit item."""
+    return journeys.view_sessions(page_view_rows(spark, folder), gap)
+
+
+def next_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item, the five other items most often viewed directly after it."""
+    return journeys.next_items(page_view_rows(spark, folder))
+
+
+def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item, its viewers and how many of them later put it in the cart or bought it."""
+    return journeys.item_conversion(behavior_rows(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two items that some user bought both, and how much more often than by chance."""
+    return journeys.bought_together(behavior_rows(spark, folder))
+
+
+def crawler_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's page views and busiest minute, to tell crawlers from people."""
+    return journeys.busiest_minutes(page_view_rows(spark, folder))
+
+
 # Parsed behaviour rows in SQL (fields 1, 2, 5 bigint, field 3 int, field 4 kept as is).
 BEHAVIOR_SQL = """
 WITH fields AS (
@@ -158,3 +183,68 @@ SELECT user_id, first_view_seq, first_cart_seq, first_buy_seq,
        coalesce(first_buy_seq > first_cart_seq, false) AS carted_then_bought
 FROM firsts"""
 )
+
+SESSIONS_SQL = (
+    BEHAVIOR_SQL
+    + """, opened AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) > 1800, true) AS opens FROM views
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session FROM opened
+)
+"""
+)
+
+PAGE_VIEW_SESSIONS_SQL = (
+    SESSIONS_SQL
+    + """SELECT user_id, min(ts) AS session_start, max(ts) + 1800 AS session_end, count(*)::BIGINT AS page_views,
+       count(DISTINCT item_id)::BIGINT AS items, arg_min(item_id, (ts, seq)) AS entry_item, arg_max(item_id, (ts, seq)) AS exit_item
+FROM numbered GROUP BY user_id, session"""
+)
+
+NEXT_ITEMS_SQL = (
+    SESSIONS_SQL
+    + """, followed AS (
+  SELECT item_id, lead(item_id) OVER (PARTITION BY user_id, session ORDER BY ts, seq) AS next_item_id FROM numbered
+), moves AS (
+  SELECT item_id, next_item_id, count(*)::BIGINT AS moves FROM followed WHERE next_item_id <> item_id GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY moves DESC, next_item_id)::INTEGER AS rank, next_item_id, moves
+FROM moves QUALIFY rank <= 5"""
+)
+
+ITEM_CONVERSION_SQL = (
+    BEHAVIOR_SQL
+    + """, firsts AS (SELECT item_id, user_id, min(ts) AS viewed FROM views GROUP BY ALL),
+later AS (
+  SELECT DISTINCT f.item_id, f.user_id, b.behavior FROM firsts f JOIN behaviors b
+  ON b.item_id = f.item_id AND b.user_id = f.user_id AND b.behavior IN ('cart', 'buy') AND b.ts >= f.viewed
+), counts AS (
+  SELECT item_id, count(*) FILTER (WHERE behavior = 'cart') AS carters, count(*) FILTER (WHERE behavior = 'buy') AS buyers FROM later GROUP BY item_id
+)
+SELECT f.item_id, count(*)::BIGINT AS viewers, coalesce(any_value(carters), 0)::BIGINT AS carters, coalesce(any_value(buyers), 0)::BIGINT AS buyers,
+       (coalesce(any_value(buyers), 0) / count(*))::DOUBLE AS buy_rate
+FROM firsts f LEFT JOIN counts c ON c.item_id = f.item_id GROUP BY f.item_id"""
+)
+
+BOUGHT_TOGETHER_SQL = (
+    BEHAVIOR_SQL
+    + """, bought AS (SELECT DISTINCT user_id, item_id FROM behaviors WHERE behavior = 'buy'),
+buyers AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*)::BIGINT AS buyers_both,
+       (count(*) * (SELECT count(DISTINCT user_id) FROM bought) / (any_value(x.n) * any_value(y.n)))::DOUBLE AS lift
+FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id < b.item_id
+JOIN buyers x ON x.item_id = a.item_id JOIN buyers y ON y.item_id = b.item_id
+GROUP BY a.item_id, b.item_id"""
+)
+
+CRAWLER_SCREEN_SQL = (
+    BEHAVIOR_SQL
+    + """, minutes AS (
+  SELECT user_id, ts, count(*) OVER (PARTITION BY user_id ORDER BY ts RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS n FROM views
+), peaks AS (
+  SELECT user_id, count(*)::BIGINT AS views, max(n)::BIGINT AS peak_views, arg_min(ts, (-n, ts)) AS peak_start FROM minutes GROUP BY user_id
+)
+SELECT p.user_id, p.views, p.peak_views, p.peak_start, count(DISTINCT v.item_id)::BIGINT AS peak_items
+FROM peaks p JOIN views v ON v.user_id = p.user_id AND v.ts BETWEEN p.peak_start AND p.peak_start + 59
+GROUP BY ALL"""
+)

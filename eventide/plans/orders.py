@@ -109,6 +109,13 @@ def union_line_streams(spark: SparkSession, folder: str) -> DataFrame:
     return orders.unionByName(rcpts)
 
 
+def order_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The order table that reports read: one row per order with its events and its receipt, written to a result table."""
+    use_utc(spark)
+    events = ingest.order_events(read_log_lines(spark, folder, "order_log"))
+    return write_result(reconcile.order_ledger(events, _receipts(spark, folder)), "order-ledger")
+
+
 # Parsed order events and receipts in SQL.
 ORDERS_SQL = """
 WITH ofields AS (
@@ -229,3 +236,21 @@ SELECT pay_channel, count(*)::BIGINT AS pairs,
        min(gap) AS gap_min_s, max(gap) AS gap_max_s, avg(gap)::DOUBLE AS gap_avg_s
 FROM pairs GROUP BY pay_channel"""
 )
+
+ORDER_LEDGER_SQL = (
+    ORDERS_SQL
+    + """, named AS (SELECT * FROM events WHERE event_type IN ('create', 'pay', 'cancel', 'refund')),
+receipts AS (
+  SELECT e.order_id, min(r.receipt_time) AS receipt_time, arg_min(r.pay_channel, (r.receipt_time, r.receipt_seq)) AS pay_channel
+  FROM named e JOIN rcpts r ON r.tx_id = e.tx_id WHERE e.event_type = 'pay' GROUP BY e.order_id
+)
+SELECT n.order_id,
+       min(event_time) FILTER (WHERE event_type = 'create') AS create_time,
+       min(event_time) FILTER (WHERE event_type = 'pay') AS pay_time,
+       arg_min(tx_id, (event_time, seq)) FILTER (WHERE event_type = 'pay') AS tx_id,
+       (count(DISTINCT tx_id) FILTER (WHERE event_type = 'pay'))::BIGINT AS payments,
+       any_value(r.receipt_time) AS receipt_time, any_value(r.pay_channel) AS pay_channel,
+       min(event_time) FILTER (WHERE event_type = 'cancel') AS cancel_time,
+       min(event_time) FILTER (WHERE event_type = 'refund') AS refund_time
+FROM named n LEFT JOIN receipts r ON r.order_id = n.order_id GROUP BY n.order_id"""
+)

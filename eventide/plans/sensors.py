@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
-from eventide.operators import ingest, lateness, routing, sensors, sessions
+from eventide.operators import floods, ingest, lateness, routing, sensors, sessions
 from eventide.operators.running import running, running_max
 from eventide.session import cut_lineage, fresh_dir, use_utc, write_result
 from eventide.functions.parsing import SENSOR_FIELDS
@@ -168,6 +168,16 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def high_water_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a sensor's level stayed above 70, with its start, peak and end."""
+    return floods.high_water(floods.levels(sensor_readings(spark, folder)))
+
+
+def flood_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sensors stood in high water at the same time, and when that number changed."""
+    return floods.extent(cut_lineage(high_water_episodes(spark, folder)))
+
+
 # Parsed readings in SQL: split at commas after dropping trailing commas; the
 # first three fields must be a sign and ASCII digits that fit int, bigint, int.
 READINGS_SQL = """
@@ -320,3 +330,29 @@ SENSOR_GAP_PROFILE_SQL = (
 )
 SELECT id, gap_s, count(*)::BIGINT AS pairs FROM ordered WHERE gap_s IS NOT NULL GROUP BY id, gap_s"""
 )
+
+EPISODES_SQL = (
+    READINGS_SQL
+    + """, levels AS (SELECT id, ts, max(vc) AS level FROM readings GROUP BY id, ts),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE level <= 70) OVER (PARTITION BY id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run,
+         lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
+  FROM levels
+), episodes AS (
+  SELECT id, min(ts) AS start_ts, max(ts) AS last_ts, arg_max(coalesce(next_ts, -1), ts) AS next_ts, max(level) AS peak, arg_min(ts, (-level, ts)) AS peak_ts
+  FROM runs WHERE level > 70 GROUP BY id, run
+)
+"""
+)
+
+HIGH_WATER_EPISODES_SQL = EPISODES_SQL + "SELECT id, start_ts, last_ts, nullif(next_ts, -1) AS end_ts, peak, peak_ts FROM episodes"
+
+FLOOD_EXTENT_SQL = (
+    EPISODES_SQL
+    + """, steps AS (
+  SELECT start_ts AS moment, 1 AS step FROM episodes UNION ALL SELECT next_ts, -1 FROM episodes WHERE next_ts <> -1
+), changes AS (
+  SELECT moment, sum(step) AS step FROM steps GROUP BY moment HAVING sum(step) <> 0
+)
+SELECT moment AS from_ts, lead(moment) OVER (ORDER BY moment) AS to_ts, (sum(step) OVER (ORDER BY moment))::BIGINT AS sensors FROM changes"""
+)

@@ -94,6 +94,11 @@ def top_words_approx(spark: SparkSession, folder: str, support: float = 0.001) -
     return sketches.heavy_hitters(tokenize_words(spark, folder), "word", support)
 
 
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """All text files by word, each word weighted by how characteristic it is of the file."""
+    return words.index_files(_lines(spark, folder))
+
+
 # Tokens in SQL: split at U+0020 after dropping trailing spaces; a non-empty
 # line made only of spaces has no token; the empty line has one empty token.
 TOKENS_SQL = """
@@ -187,3 +192,11 @@ DISTINCT_WORDS_EXACT_SQL = TOKENS_SQL + "SELECT count(DISTINCT word)::DOUBLE AS
 
 WORD_SHARES_SQL = TOKENS_SQL + """SELECT word, count(*)::DOUBLE AS cnt, count(*) / (SELECT count(*) FROM tokens) AS share
 FROM tokens GROUP BY word"""
+
+SEARCH_INDEX_SQL = (
+    TOKENS_SQL
+    + """, found AS (SELECT file_name, word, count(*)::BIGINT AS cnt FROM tokens WHERE word <> '' GROUP BY ALL)
+SELECT file_name, word, cnt, count(*) OVER (PARTITION BY word)::BIGINT AS files,
+       cnt * ln((SELECT count(DISTINCT file_name) FROM word_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM found"""
+)

@@ -7,15 +7,19 @@
   must fit in one task.
 * ``text_lines`` -- the same lines without numbers, read by splittable text
   input, for files too large to read whole.
+* ``numbered_lines`` -- lines with their numbers from files of any size, each read
+  by as many tasks as it has splits.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.session import cut_lineage
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 TEXT_LINE_COLUMNS = ("file_name", "line_no", "line")
 
@@ -62,3 +66,30 @@ def text_files(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return lines_of(reader.load(folder), folder)
+
+
+def numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """``file_name, line_no, line`` for every line of the text file or folder at ``path``, however large the files are.
+
+    Each split of a file is read by a task of its own.  A line's number is its place within its split plus the
+    lines of all splits before it, so only one small row per split is sorted.  The lines are written
+    down once in between: Spark may cut the files differently when it reads them again.
+
+    Only ``\n`` ends a line.  A byte order mark at the start of a file is not part of its first line.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = cut_lineage(
+        reader.text(path).select(
+            relative_name(F.col("_metadata.file_path"), path).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
+    )
+    # A split is read from start to end by one task, so its ids follow each other without gaps.
+    splits = lines.groupBy("file_name", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file_name", "split", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.sources.text import BINARY_FILE_SCHEMA, lines_of, text_files, text_lines
+from eventide.sources.text import BINARY_FILE_SCHEMA, lines_of, numbered_lines, text_files, text_lines
 
 LOG_SCHEMA = "seq bigint, arrival_ts timestamp, file_name string, line string"
 WORD_LINES_SCHEMA = "line_id bigint, file_name string, line_no int, arrival_ts timestamp, line string"
-__all__ = ["LOG_SCHEMA", "WORD_LINES_SCHEMA", "log_stream", "text_file_stream", "text_files", "text_lines"]
+__all__ = ["LOG_SCHEMA", "WORD_LINES_SCHEMA", "log_stream", "numbered_lines", "text_file_stream", "text_files", "text_lines"]
 
 
 def log_stream(spark: SparkSession, folder: str, schema: str = LOG_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
