@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def load_day(spark: SparkSession, lines: DataFrame, fields: Sequence[tuple[str,
     events = parse_log(lines.select("seq", "line"), fields).where(VALID)
     events = events.groupBy("line").agg(F.min("seq").alias("seq"), *[F.first(name).alias(name) for name, _ in fields])
     events = events.withColumn(EVENT_DAY, F.floor(F.col(time) / DAY))
-    loaded = read_loaded(spark, table)
+    loaded = read_loaded(spark, table, fields)
     if loaded is not None:
         # Equal lines have equal event days, so only the partitions of these events' days are read.
         earlier = loaded.where(F.col(LOAD_DATE) < F.lit(date)).select("line", EVENT_DAY)
@@ -43,12 +44,13 @@ def load_day(spark: SparkSession, lines: DataFrame, fields: Sequence[tuple[str,
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DAY, LOAD_DATE).parquet(table)
 
 
-def read_loaded(spark: SparkSession, table: str) -> DataFrame | None:
+def read_loaded(spark: SparkSession, table: str, fields: Sequence[tuple[str, str]]) -> DataFrame | None:
     """The events loaded into ``table`` so far; ``None`` before the first load, and while no load had an event."""
+    columns = [("line", "string"), ("seq", "bigint"), *fields, (EVENT_DAY, "bigint"), (LOAD_DATE, "date")]
     try:
-        return spark.read.parquet(table)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+        return spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns)).parquet(table)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
             return None
         raise
 

@@ -12,9 +12,9 @@ none calls Python once per row across the JVM boundary.
   function of each batch that may emit rows under extra tags.
 * ``fold_in_order``  -- per-key left fold in arrival order emitting every step;
   the first row of a key passes unchanged.
-* ``keyed_process``  -- per-key row handler with user state that lasts between
-  rows; on a stream the state lives in the checkpoint and survives restarts.
+* ``keyed_process``  -- per-key row handler with user state that lasts between rows.
 * ``co_process``     -- two keyed inputs, one handler each, one shared state.
+  ``eventide.streaming.keyed`` has both for streams, with state that survives restarts.
 * ``process_windows``-- a function of the key, the window bounds and all rows of
   the window.
 
@@ -194,18 +194,6 @@ def _struct_fields(schema: str) -> str:
 Handler = Callable[[Any, dict], tuple[Any, list[tuple]]]
 
 
-def _handle_rows(frame: pd.DataFrame, order: Sequence[str], state: Any, handlers: dict[str, Handler], side_col: str):
-    return _handle_records(frame.sort_values(list(order), kind="stable").to_dict("records"), state, handlers, side_col)
-
-
-def _handle_records(records: list[dict], state: Any, handlers: dict[str, Handler], side_col: str):
-    out: list[tuple] = []
-    for row in records:
-        state, rows = handlers[row[side_col]](state, row)
-        out.extend(rows)
-    return state, out
-
-
 def keyed_process(
     df: DataFrame,
     key: Sequence[str],
@@ -218,35 +206,6 @@ def keyed_process(
     return in_order(df, key, order, initial, handler, schema)
 
 
-def keyed_process_stream(
-    stream: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    handler: Handler,
-    initial: Callable[[], Any],
-    schema: str,
-    state_schema: str,
-    to_state: Callable[[Any], tuple],
-    from_state: Callable[[tuple], Any],
-) -> DataFrame:
-    """The streaming form of ``keyed_process``: state is kept per key in the checkpoint (append mode).
-
-    ``to_state`` / ``from_state`` convert the user's state to and from a tuple of ``state_schema``.
-    """
-    names = [part.strip().split()[0] for part in schema.split(",")]
-
-    def run(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        current = from_state(state.get) if state.exists else initial()
-        current, out = _handle_rows(frame.assign(_side="x"), order, current, {"x": handler}, "_side")
-        state.update(to_state(current))
-        yield pd.DataFrame(out, columns=names)
-
-    return stream.groupBy(*key).applyInPandasWithState(
-        run, schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def co_process(
     left: DataFrame,
     right: DataFrame,
@@ -300,17 +259,23 @@ def process_windows(
         return pd.DataFrame(out, columns=names)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held: list[pd.DataFrame] = []  # the parts of one window that may go on in the next batch
         for batch in batches:
             if batch.empty:
                 continue
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            group = held.groupby(by, sort=False, dropna=False).ngroup()
-            unfinished = group == group.iloc[-1]  # may go on in the next batch
-            yield handle(held[~unfinished])
-            held = held[unfinished]
-        if held is not None:
-            yield handle(held)
+            group = batch.groupby(by, sort=False, dropna=False).ngroup()
+            first, last = (batch.iloc[[i]][by].reset_index(drop=True) for i in (0, -1))
+            if held and not held[0].iloc[[0]][by].reset_index(drop=True).equals(first):
+                yield handle(pd.concat(held, ignore_index=True))
+                held = []
+            if first.equals(last):
+                held.append(batch)
+                continue
+            unfinished = group == group.iloc[-1]
+            yield handle(pd.concat([*held, batch[~unfinished]], ignore_index=True))
+            held = [batch[unfinished]]
+        if held:
+            yield handle(pd.concat(held, ignore_index=True))
 
     return df.withColumn("_window_start", start).repartition(*by).sortWithinPartitions(*by).mapInPandas(run, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,11 @@ def load_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root, histories = fresh_dir(spark, "daily-logs"), []
     for log, (fields, time) in LOGS.items():
-        lines = read_table(spark, folder, f"{log}_log").withColumn("arrived", F.to_date("arrival_ts"))
-        for row in lines.select("arrived").distinct().orderBy("arrived").toLocalIterator():
-            deliveries.load_day(spark, lines.where(F.col("arrived") == F.lit(row.arrived)), fields, time, f"{root}/{log}", row.arrived)
-        loaded = deliveries.read_loaded(spark, f"{root}/{log}")
+        lines = read_table(spark, folder, f"{log}_log")
+        for row in lines.select(F.to_date("arrival_ts").alias("date")).distinct().orderBy("date").collect():  # one small row a day
+            that_day = (F.col("arrival_ts") >= F.lit(row.date)) & (F.col("arrival_ts") < F.lit(row.date + datetime.timedelta(days=1)))
+            deliveries.load_day(spark, lines.where(that_day), fields, time, f"{root}/{log}", row.date)
+        loaded = deliveries.read_loaded(spark, f"{root}/{log}", fields)
         if loaded is not None:
             histories.append(deliveries.partition_history(loaded).select(F.lit(log).alias("log"), "*"))
     schema = "log string, event_day long, events long, late_events long, loads long, last_load date"

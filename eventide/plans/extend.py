@@ -13,12 +13,14 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.operators import extend, ingest, reconcile, traffic, words
 from eventide.plans import behavior, orders, sensors
 from eventide.plans import words as word_plans
 from eventide.session import use_utc
 from eventide.sources.tables import read_log_lines, read_table
+from eventide.streaming import keyed
 
 
 def split_words(line: str) -> list[str]:
@@ -106,12 +108,15 @@ def udf_keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     return extend.keyed_process(views, ["user_id"], ["seq"], count_views, lambda: 0, VIEWS_SCHEMA)
 
 
-def keyed_views_stream(behavior_lines: DataFrame) -> DataFrame:
-    """Streaming form of ``udf_keyed_process``; the per-user count lives in the checkpoint."""
+def keyed_views_stream(behavior_lines: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """Streaming form of ``udf_keyed_process``; each user's count lasts between micro-batches."""
     views = traffic.page_views(ingest.behaviors(behavior_lines)).select("seq", "user_id")
-    return extend.keyed_process_stream(
-        views, ["user_id"], ["seq"], count_views, lambda: 0, VIEWS_SCHEMA, "views bigint", lambda s: (s,), lambda t: int(t[0])
-    )
+
+    def count(state: dict | None, row: dict) -> tuple[dict, list[tuple]]:
+        total, out = count_views(state["views"] if state else 0, row)
+        return {"views": total}, out
+
+    return keyed.keyed_process(views, ["user_id"], ["seq"], count, lambda: None, VIEWS_SCHEMA, "views bigint", root, checkpoint)
 
 
 STORE_SIDE = "side"
@@ -138,18 +143,49 @@ def on_receipt(state: dict | None, row: dict) -> tuple[dict | None, list[tuple]]
     return state, [_pair(state["row"], row, row["tx_id"])]
 
 
+PAIR_TYPES = ("bigint", "bigint", "string", "bigint", "string", "bigint", "string", "bigint")
+PAIR_SCHEMA = ", ".join(f"{c} {t}" for c, t in zip(reconcile.PAIR_COLUMNS, PAIR_TYPES))
+
+
+def _both_sides(order_lines: DataFrame, receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments and receipts, each with its arrival order as ``seq``."""
+    pays = reconcile.payments(order_lines).withColumn("seq", F.col("pay_seq"))
+    return pays, reconcile.receipt_rows(receipt_lines).withColumn("seq", F.col("receipt_seq"))
+
+
 def udf_co_process(spark: SparkSession, folder: str) -> DataFrame:
     """Payments and receipts handled per transaction id by two handlers sharing one state."""
     use_utc(spark)
-    pays = reconcile.payments(read_log_lines(spark, folder, "order_log")).withColumn("seq", F.col("pay_seq"))
-    rcpts = reconcile.receipt_rows(read_log_lines(spark, folder, "receipt_log")).withColumn("seq", F.col("receipt_seq"))
-    schema = ", ".join(
-        f"{c} {t}"
-        for c, t in zip(
-            reconcile.PAIR_COLUMNS, ("bigint", "bigint", "string", "bigint", "string", "bigint", "string", "bigint")
-        )
+    pays, rcpts = _both_sides(read_log_lines(spark, folder, "order_log"), read_log_lines(spark, folder, "receipt_log"))
+    return extend.co_process(pays, rcpts, ["tx_id"], ["seq"], on_payment, on_receipt, lambda: None, PAIR_SCHEMA)
+
+
+def reconciled_stream(order_lines: DataFrame, receipt_lines: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """Streaming form of ``udf_co_process``: pairs of the two-stream rule; stored rows never expire."""
+    stored = f"{STORE_SIDE} string, row struct<{', '.join(f'{c}: {t}' for c, t in zip(reconcile.PAIR_COLUMNS, PAIR_TYPES))}>"
+    sides = _both_sides(order_lines, receipt_lines)
+    return keyed.co_process(*sides, ["tx_id"], ["seq"], on_payment, on_receipt, lambda: None, PAIR_SCHEMA, stored, root, checkpoint)
+
+
+TALLY_SCHEMA = "side string, seq bigint, tx_id string, payments bigint, receipts bigint"
+
+
+def tally(side: str) -> extend.Handler:
+    """User handler for one side: add the row to the transaction's tally and emit the tally."""
+
+    def handle(state: dict, row: dict) -> tuple[dict, list[tuple]]:
+        state = {**state, f"{side}s": state[f"{side}s"] + 1}
+        return state, [(side, row["seq"], row["tx_id"], state["payments"], state["receipts"])]
+
+    return handle
+
+
+def tally_stream(order_lines: DataFrame, receipt_lines: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """For every payment and receipt as it arrives, how many of each its transaction id has had so far."""
+    return keyed.co_process(
+        *_both_sides(order_lines, receipt_lines), ["tx_id"], ["seq"], tally("payment"), tally("receipt"),
+        lambda: {"payments": 0, "receipts": 0}, TALLY_SCHEMA, "payments bigint, receipts bigint", root, checkpoint,
     )
-    return extend.co_process(pays, rcpts, ["tx_id"], ["seq"], on_payment, on_receipt, lambda: None, schema)
 
 
 def label_window(word: str, start: pd.Timestamp, end: pd.Timestamp, rows: pd.DataFrame) -> list[tuple]:
@@ -194,3 +230,12 @@ UDF_KEYED_PROCESS_SQL = (
 UDF_CO_PROCESS_SQL = orders.RECONCILE_PAYMENTS_SQL
 
 UDF_WINDOW_PROCESS_SQL = word_plans.WORD_COUNT_CLOCK_TUMBLING_SQL
+
+TALLY_SQL = (
+    orders.ORDERS_SQL
+    + """, sides AS (
+  SELECT 'payment' AS side, pay_seq AS seq, tx_id FROM pays UNION ALL SELECT 'receipt', receipt_seq, tx_id FROM rcpts
+)
+SELECT side, seq, tx_id, count(*) FILTER (WHERE side = 'payment') OVER so_far AS payments, count(*) FILTER (WHERE side = 'receipt') OVER so_far AS receipts
+FROM sides WINDOW so_far AS (PARTITION BY tx_id ORDER BY seq ROWS UNBOUNDED PRECEDING)"""
+)

@@ -4,27 +4,17 @@ Every function takes a streaming DataFrame (see ``eventide.streaming.sources``)
 and returns the streaming result; write it with a sink from
 ``eventide.streaming.sinks``.  Aggregates run incrementally with their state in
 the checkpoint, so a stopped job resumes without losing or double-counting
-input.  Order-sensitive jobs keep per-key state with
-``applyInPandasWithState``: the rows of one key in one micro-batch are sorted
-by arrival order and folded onto the key's state, so results do not depend on
-where micro-batches start and end, provided files land in arrival order.
+input.  Jobs that depend on the order of arrival are in ``eventide.streaming.keyed``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import ingest, reconcile, routing, traffic, words
 from eventide.operators.reconcile import PAIR_COLUMNS
 
-TOKEN_ORDER = ("arrival_ts", "line_id", "pos")
-
 
 def union_lines(streams: dict[str, DataFrame]) -> DataFrame:
     """Merge line streams of one type into one, tagged with their ``source``; duplicates stay."""
@@ -171,125 +161,14 @@ def clock_sessions(lines: DataFrame, gap_s: int = 5, delay_ms: int = 1) -> DataF
     )
 
 
-def _ordered(batches: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    frame = pd.concat(list(batches), ignore_index=True)
-    return frame.sort_values(list(order), kind="stable")
-
-
-def sorted_columns(batches: Iterator[pd.DataFrame], order: Sequence[str], columns: Sequence[str]) -> dict[str, np.ndarray]:
-    """The key's rows of one micro-batch as numpy columns sorted by ``order``.
+def reconciled_within(order_lines: DataFrame, receipt_lines: DataFrame, before_s: int = 1200, after_s: int = 60, delay_s: int = 3600) -> DataFrame:
+    """Pairs with equal ``tx_id`` and ``pay_time - before <= receipt_time <= pay_time + after``, and every row without a partner.
 
-    Works on numpy arrays rather than pandas operations because the function
-    runs once per key per micro-batch, where pandas' fixed cost would dominate.
+    A row without a partner comes out, with nulls for the other side, once none can arrive any more; rows
+    leave the state then.  Rows may arrive ``delay_s`` behind the latest event time of their own log.  Append mode.
     """
-    frames = list(batches)
-    raw = {c: np.concatenate([f[c].to_numpy() for f in frames]) for c in set(order) | set(columns)}
-    keys = [raw[c].astype("int64") if raw[c].dtype.kind == "M" else raw[c] for c in reversed(list(order))]
-    idx = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    return {c: raw[c][idx] for c in columns}
-
-
-def _token_counter(order: Sequence[str], every: int | None):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cols = sorted_columns(batches, order, ("line_id", "pos"))
-        n = len(cols["line_id"])
-        before = int(state.get[0]) if state.exists else 0
-        counts = before + np.arange(1, n + 1, dtype="int64")
-        state.update((before + n,))
-        if every is None:
-            yield pd.DataFrame({"line_id": cols["line_id"], "pos": cols["pos"], "word": key[0], "cnt": counts})
-        else:
-            full = counts % every == 0
-            yield pd.DataFrame(
-                {
-                    "word": key[0],
-                    "group_no": counts[full] // every,
-                    "cnt": np.full(int(full.sum()), every, dtype="int64"),
-                    "last_line_id": cols["line_id"][full],
-                }
-            )
-
-    return step
-
-
-def running_token_counts(lines: DataFrame) -> DataFrame:
-    """One row per token: ``line_id, pos, word, cnt`` with the word's running count; append mode."""
-    toks = words.tokenize(lines, keep=("line_id", "arrival_ts"))
-    return toks.groupBy("word").applyInPandasWithState(
-        _token_counter(TOKEN_ORDER, None),
-        "line_id bigint, pos int, word string, cnt bigint",
-        "cnt bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def count_windows_of(lines: DataFrame, size: int = 5) -> DataFrame:
-    """One row per completed group of ``size`` occurrences of a word; unfinished groups stay in state."""
-    toks = words.tokenize(lines, keep=("line_id", "arrival_ts"))
-    return toks.groupBy("word").applyInPandasWithState(
-        _token_counter(TOKEN_ORDER, size),
-        "word string, group_no bigint, cnt bigint, last_line_id bigint",
-        "cnt bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-PAIR_SCHEMA = (
-    "pay_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, event_type string, "
-    "pay_time bigint, pay_channel string, receipt_time bigint"
-)
-STORED_SCHEMA = (
-    "side string, pay_seq bigint, order_id bigint, event_type string, pay_time bigint, "
-    "receipt_seq bigint, pay_channel string, receipt_time bigint"
-)
-_PAY_FIELDS = ("pay_seq", "order_id", "event_type", "pay_time")
-_RECEIPT_FIELDS = ("receipt_seq", "pay_channel", "receipt_time")
-
-
-def _reconcile_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    cols = sorted_columns(batches, ["seq"], STORED_SCHEMA_NAMES)
-    stored = list(state.get) if state.exists else None
-    pairs = []
-    side_at = STORED_SCHEMA_NAMES.index("side")
-    for record in zip(*(cols[n] for n in STORED_SCHEMA_NAMES)):
-        if stored is None or record[side_at] == stored[side_at]:
-            stored = list(record)
-            continue
-        pay = dict(zip(STORED_SCHEMA_NAMES, record if record[side_at] == reconcile.PAY else stored))
-        rcpt = dict(zip(STORED_SCHEMA_NAMES, record if record[side_at] == reconcile.RECEIPT else stored))
-        pairs.append(
-            (
-                pay["pay_seq"], rcpt["receipt_seq"], key[0], pay["order_id"], pay["event_type"],
-                pay["pay_time"], rcpt["pay_channel"], rcpt["receipt_time"],
-            )
-        )
-    if stored is not None:
-        state.update(tuple(None if pd.isna(v) else v for v in stored))
-    yield pd.DataFrame(pairs, columns=list(PAIR_COLUMNS))
-
-
-STORED_SCHEMA_NAMES = tuple(part.split()[0] for part in STORED_SCHEMA.split(", "))
-
-
-def reconciled_pairs(order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Pairs of the two-stream reconciliation rule, each emitted once; stored rows never expire."""
-    pays = reconcile.payments(order_lines)
-    rcpts = reconcile.receipt_rows(receipt_lines)
-    # The other side's fields hold zeros, not nulls: a null would turn a column of integers into floats in pandas.
-    unused = F.lit(0)
-    left = pays.select(
-        F.col("pay_seq").alias("seq"), "tx_id", F.lit(reconcile.PAY).alias("side"),
-        *[F.col(c) for c in _PAY_FIELDS],
-        *[unused.cast(t).alias(c) for c, t in zip(_RECEIPT_FIELDS, ("bigint", "string", "bigint"))],
-    )
-    right = rcpts.select(
-        F.col("receipt_seq").alias("seq"), "tx_id", F.lit(reconcile.RECEIPT).alias("side"),
-        *[unused.cast(t).alias(c) for c, t in zip(_PAY_FIELDS, ("bigint", "bigint", "string", "bigint"))],
-        *[F.col(c) for c in _RECEIPT_FIELDS],
-    )
-    both = left.unionByName(right)
-    return both.groupBy("tx_id").applyInPandasWithState(
-        _reconcile_step, PAIR_SCHEMA, STORED_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    pays = reconcile.payments(order_lines).withColumn("paid_at", F.timestamp_seconds("pay_time")).withWatermark("paid_at", f"{delay_s} seconds")
+    rcpts = reconcile.receipt_rows(receipt_lines).withColumn("received_at", F.timestamp_seconds("receipt_time")).withWatermark("received_at", f"{delay_s} seconds")
+    within = F.expr(f"received_at BETWEEN paid_at - INTERVAL {before_s} SECONDS AND paid_at + INTERVAL {after_s} SECONDS")
+    joined = pays.alias("p").join(rcpts.alias("r"), (F.col("p.tx_id") == F.col("r.tx_id")) & within, "full_outer")
+    return joined.select(*[F.coalesce("p.tx_id", "r.tx_id").alias(c) if c == "tx_id" else F.col(c) for c in PAIR_COLUMNS])

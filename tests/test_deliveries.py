@@ -55,7 +55,7 @@ def test_a_load_that_runs_again_changes_nothing(spark, tmp_path):
 
     def load(lines, day):
         deliveries.load_day(spark, lines, SENSOR_FIELDS, "ts", table, day)
-        rows = deliveries.read_loaded(spark, table)
+        rows = deliveries.read_loaded(spark, table, SENSOR_FIELDS)
         files = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
         return sorted((r.seq, r.event_day, r.load_date) for r in rows.collect()), files
 
@@ -66,7 +66,7 @@ def test_a_load_that_runs_again_changes_nothing(spark, tmp_path):
     assert again == rows
     assert {f: now.get(f) for f in files if str(days[0]) in f} == {f: t for f, t in files.items() if str(days[0]) in f}
     assert load(first, days[0])[0] == rows
-    assert sorted(map(tuple, deliveries.partition_history(deliveries.read_loaded(spark, table)).collect())) == [(19_877, 2, 1, 2, days[1]), (19_878, 1, 0, 1, days[0])]
+    assert sorted(map(tuple, deliveries.partition_history(deliveries.read_loaded(spark, table, SENSOR_FIELDS)).collect())) == [(19_877, 2, 1, 2, days[1]), (19_878, 1, 0, 1, days[0])]
 
 
 def test_lines_keep_their_numbers_over_several_splits(spark, tmp_path):

@@ -62,3 +62,18 @@ def test_associative_fold_equals_sequential_fold(spark, buckets):
     sequential = sorted(tuple(r) for r in extend.fold_in_order(df, ["id"], ["seq"], plans.keep_highest, schema).collect())
     parallel = extend.fold_in_order(df, ["id"], ["seq"], plans.keep_highest, schema, associative=True, buckets=buckets)
     assert sorted(tuple(r) for r in parallel.collect()) == sequential
+
+
+def test_windows_over_several_batches(spark):
+    """Rows reach Python three at a time, so that windows begin and end within batches and span many."""
+    from eventide.operators import extend
+
+    rows = [(k, i) for k in ("a", "b", None) for i in [*range(11), 12, 13, 31]]
+    df = spark.createDataFrame(rows, "k string, s long").selectExpr("k", "timestamp_seconds(s) AS at")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = extend.process_windows(df.coalesce(1), "k", "at", 10, lambda k, start, end, part: [(None if k != k else k, start.second, len(part))], "k string, s int, n long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, found), key=str) == sorted([(k, s, n) for k in ("a", "b", None) for s, n in ((0, 10), (10, 3), (30, 1))], key=str)

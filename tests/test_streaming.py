@@ -246,3 +246,20 @@ def test_session_of_a_silent_sensor_is_written_when_it_closes(spark, tmp_path):
 def test_missing_state_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stream_lateness.event_sessions_stream(str(tmp_path))(_sensor_batch(spark, [(1, 1, 100, 5)]), 4)
+
+
+def test_payments_and_receipts_without_a_partner_come_out_and_leave_the_state(spark, tmp_path):
+    orders = [["1,pay,a,1000", "2,pay,b,1000", "3,pay,c,1000"], ["4,pay,d,99000"]]
+    receipts = [["a,card,900", "b,card,1061", "x,card,5"], ["d,card,99000"]]
+    unmatched = []
+    for part in range(2):
+        for side, lines in (("orders", orders[part]), ("receipts", receipts[part])):
+            rows = [(part * 10 + i, line) for i, line in enumerate(lines)]
+            spark.createDataFrame(rows, "seq long, line string").coalesce(1).write.parquet(f"{tmp_path}/{side}/{part}")
+        sides = [sources.log_stream(spark, f"{tmp_path}/{side}", "seq long, line string") for side in ("orders", "receipts")]
+        query = sinks.run_until_drained(sinks.append_table(jobs.reconciled_within(*sides), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        found = spark.read.parquet(f"{tmp_path}/out").collect()
+        unmatched.append({(r.tx_id, r.pay_time, r.receipt_time) for r in found if None in (r.pay_seq, r.receipt_seq)})
+    assert unmatched == [set(), {("b", None, 1061), ("b", 1000, None), ("c", 1000, None), ("x", None, 5)}]
+    assert sorted(r.tx_id for r in found if None not in (r.pay_seq, r.receipt_seq)) == ["a", "d"]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
