@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
-from eventide.operators import floods, ingest, lateness, routing, sensors, sessions
+from eventide.operators import floods, forecast, ingest, lateness, routing, sensors, sessions
 from eventide.operators.running import running, running_max
 from eventide.session import cut_lineage, fresh_dir, use_utc, write_result
 from eventide.functions.parsing import SENSOR_FIELDS
@@ -178,6 +178,17 @@ def flood_extent(spark: SparkSession, folder: str) -> DataFrame:
     return floods.extent(cut_lineage(high_water_episodes(spark, folder)))
 
 
+def level_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from the first two thirds of all levels, save the model and predict every later level from those before it."""
+    levels = cut_lineage(floods.levels(sensor_readings(spark, folder)))
+    split = forecast.split_time(levels)
+    if split is None:
+        return spark.createDataFrame([], "id int, ts bigint, level int, previous int, forecast double")
+    history, model = cut_lineage(forecast.with_history(levels)), fresh_dir(spark, "level-model")
+    forecast.train(history.where(F.col("ts") <= split), model)
+    return forecast.forecast(history.where(F.col("ts") > split), model)
+
+
 # Parsed readings in SQL: split at commas after dropping trailing commas; the
 # first three fields must be a sign and ASCII digits that fit int, bigint, int.
 READINGS_SQL = """
