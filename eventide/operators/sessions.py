@@ -20,8 +20,6 @@ running aggregate, which shares one bucketing of the arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,18 +70,6 @@ def _rows_in_order(pdf: pd.DataFrame):
     return zip(pdf["seq"].to_numpy(), pdf["ts"].to_numpy(), pdf["vc"].to_numpy(), pdf["m"].to_numpy())
 
 
-SESSION_COLUMNS = ["id", "session_start", "session_end", "ts", "vc_sum", "readings"]
-
-
-def _fold(gap: int, delay: int):
-    def fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor = int(key[0])
-        done, open_ = fold_rows(_rows_in_order(pdf), [], gap, delay)
-        return pd.DataFrame([(sensor, s[0], s[1], s[5], s[2], s[3]) for s in done + open_], columns=SESSION_COLUMNS)
-
-    return fold
-
-
 def segment_readings(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: int | None = None) -> DataFrame:
     """Readings with ``m`` (global prior max ts) and ``segment``.
 
@@ -119,12 +105,3 @@ def event_sessions(readings: DataFrame, gap: int = 5, delay: int = 2, buckets: i
         return (row["id"], open_), rows(row["id"], done)
 
     return in_order(segmented, ["id", "segment"], ["seq"], lambda: (None, []), step, SESSION_SCHEMA, finish=lambda state: rows(*state))
-
-
-def fold_sessions(rows: Iterator[tuple[int, int, int, int, int | None]], gap: int = 5, delay: int = 2) -> list[tuple]:
-    """Row-at-a-time model over ``(seq, id, ts, vc, m)`` rows of one sensor, for checks and small inputs."""
-    frame = pd.DataFrame(list(rows), columns=["seq", "id", "ts", "vc", "m"])
-    if frame.empty:
-        return []
-    out = _fold(gap, delay)((int(frame["id"].iloc[0]),), frame)
-    return [tuple(int(v) for v in r) for r in out.itertuples(index=False)]

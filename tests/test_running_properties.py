@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import reconcile
 from eventide.operators.running import first_value, last_value, running, running_count, running_max, running_sum
+from tests import session_model
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", "hot", "hot", "hot"]), st.integers(-50, 50)),
@@ -105,21 +106,6 @@ READINGS = st.lists(
 )
 
 
-def sessions_model(rows, gap, delay):
-    """Row at a time over all sensors, with M over earlier arrivals of every sensor."""
-    from eventide.operators.sessions import fold_sessions
-
-    per_sensor: dict[int, list] = {}
-    m = None
-    for seq, (sensor, ts, vc) in enumerate(rows):
-        per_sensor.setdefault(sensor, []).append((seq, sensor, ts, vc, m))
-        m = ts if m is None else max(m, ts)
-    out = []
-    for items in per_sensor.values():
-        out.extend(fold_sessions(items, gap, delay))
-    return sorted(out)
-
-
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=READINGS, buckets=st.integers(1, 6), gap=st.integers(1, 6), delay=st.integers(0, 4))
 def test_segmented_sessions_match_model(spark, rows, buckets, gap, delay):
@@ -129,7 +115,7 @@ def test_segmented_sessions_match_model(spark, rows, buckets, gap, delay):
         [(seq, sensor, ts, vc) for seq, (sensor, ts, vc) in enumerate(rows)], "seq long, id int, ts long, vc int"
     )
     got = sorted(tuple(int(v) for v in r) for r in event_sessions(df, gap, delay, buckets).collect())
-    assert got == sessions_model(rows, gap, delay)
+    assert got == session_model.sessions(rows, gap, delay)
 
 
 def lateness_model(rows, size=5, delay=2, lateness=2):

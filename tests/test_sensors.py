@@ -4,6 +4,7 @@ import pytest
 
 from eventide.operators import lateness, sensors, sessions
 from eventide.plans import sensors as plans
+from tests import session_model
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -72,16 +73,8 @@ def test_session_edge_cases(spark):
 
 def _model_sessions(folder, gap=5, delay=2):
     """Brute force: one pass over all readings in arrival order, with M over all sensors."""
-    rows = duck(folder).execute(plans.READINGS_SQL + "SELECT seq, id, ts, vc FROM readings ORDER BY seq").fetchall()
-    m = None
-    per_sensor = {}
-    for seq, sid, ts, vc in rows:
-        per_sensor.setdefault(sid, []).append((seq, sid, ts, vc, m))
-        m = ts if m is None else max(m, ts)
-    out = []
-    for sid, items in per_sensor.items():
-        out.extend(sessions.fold_sessions(items, gap, delay))
-    return sorted(out)
+    rows = duck(folder).execute(plans.READINGS_SQL + "SELECT id, ts, vc FROM readings ORDER BY seq").fetchall()
+    return session_model.sessions(rows, gap, delay)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
