@@ -1,7 +1,7 @@
 """Find benchmark passages in documents, also where single words were exchanged.
 
-A seed is a run of six words of which one is ignored, so a word that was
-exchanged there does not hide the passage.  Documents and benchmark items meet on
+A seed is a run of words of which some are ignored, so a word that was exchanged
+there does not hide the passage.  Documents and benchmark items meet on
 the hashes of their seeds; each meeting fixes how the item lies on the document,
 and the words are then compared one by one.
 
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 #: Positions within a run of words that a seed reads; the others are ignored.
 SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5))
-SPAN = 6
+#: Items of fewer words are also looked up by these.  If a fifth of its words were exchanged, three neighbours are still as they were.
+SHORT, SHORT_SEEDS = 20, ((0, 1, 2),)
+SHORTEST = 3
 BROADCAST_WORDS = 2_000_000
 
 
@@ -25,11 +27,14 @@ def words_of(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
 
-def _seeds(words: DataFrame, position: str) -> DataFrame:
+def _seeds(words: DataFrame, position: str, seeds: list[tuple[int, ...]]) -> DataFrame:
     """One row per seed: the columns of ``words``, the seed's ``position`` in ``words`` and its hash ``seed``."""
-    placed = words.where(F.size("words") >= SPAN).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias(position))
-    hashes = [F.xxhash64(F.lit(k), *(F.col("words")[F.col(position) + i] for i in seed)) for k, seed in enumerate(SEEDS)]
-    return placed.select("*", F.explode(F.array(*hashes)).alias("seed"))
+    placed = words.where(F.size("words") > 0).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias(position))
+    hashes = [
+        F.when(F.col(position) + seed[-1] < F.size("words"), F.xxhash64(*(F.lit(i) for i in seed), *(F.get("words", F.col(position) + i) for i in seed)))
+        for seed in seeds
+    ]
+    return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:
@@ -37,18 +42,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     more columns are ignored.  An item is held if at least ``share`` of its words
-    stand in the document in the item's order.  A passage that words were put into or
-    taken out of lies on the document in several ways, whose matches add up: all equal
-    words count in one of them, and in the others those with a neighbour that matches too.  Items of fewer than six words take no part.
+    stand in the document in the item's order; each word of the item and of the document counts once.
+    A passage that words were put into or taken out of lies on the document in several ways: all equal
+    words count in the best of them, and in the others those with a neighbour that matches too.
+    Items of one or two words stand in any text and take no part.
     """
-    items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") >= SPAN).distinct()
-    seeds = _seeds(items, "item_at").select("seed", "item_id", "item_at").distinct()
+    items = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") >= SHORTEST).distinct()
     texts = items.select("item_id", F.col("words").alias("item"))
+    size, shortest = items.agg(F.sum(F.size("words")), F.min(F.size("words"))).first()
+    brief = [] if shortest is None or shortest >= SHORT else list(SHORT_SEEDS)
+    seeds = _seeds(items, "item_at", list(SEEDS)).unionByName(_seeds(items.where(F.size("words") < SHORT), "item_at", list(SHORT_SEEDS)))
+    seeds = seeds.select("seed", "item_id", "item_at").distinct()
     # A benchmark of known, small size goes to every task; a larger one is joined by shuffling the seeds.
-    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
+    if (size or 0) <= BROADCAST_WORDS:
         seeds, texts = F.broadcast(seeds), F.broadcast(texts)
     found = (
-        _seeds(docs.select("doc_id", words_of("text").alias("words")), "at")
+        _seeds(docs.select("doc_id", words_of("text").alias("words")), "at", [*SEEDS, *brief])
         .join(seeds, "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"), "words")
         .join(texts, "item_id")
@@ -58,18 +67,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> Dat
         F.sequence(F.lit(0), F.size("item") - 1),
         lambda i: F.get("same", i) & (F.coalesce(F.get("same", i + 1), F.lit(False)) | F.coalesce(F.when(i > 0, F.get("same", i - 1)), F.lit(False))),
     )
+    equal = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("same", i))
     lies = (
         found.withColumn("same", same)
-        .select("doc_id", "item_id", "first_word", F.size("item").alias("item_words"), F.size(beside).alias("matched"), F.size(F.filter("same", lambda s: s)).alias("equal"))
-        .groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.max("matched").alias("matched"), F.max("equal").alias("equal"))
+        .select("doc_id", "item_id", "first_word", F.size("item").alias("item_words"), beside.alias("beside"), equal.alias("equal"))
+        .dropDuplicates(["doc_id", "item_id", "item_words", "first_word"])
     )
     # The ways in which a passage lies on a document differ by a few words; another copy of it lies elsewhere.
     near = F.floor(F.col("first_word") / F.col("item_words"))
-    counted = lies.select("*", F.explode(F.array(near, near + 1)).alias("near")).groupBy("doc_id", "item_id", "item_words", "near").agg(
-        F.least(F.sum("matched") + F.max(F.col("equal") - F.col("matched")), F.col("item_words")).alias("matched_words"), F.min("first_word").alias("first_word")
+    beside_in_doc = F.transform("beside", lambda i: i + F.col("first_word"))
+    counted = (
+        lies.select("*", beside_in_doc.alias("in_doc"), F.explode(F.array(near, near + 1)).alias("near"))
+        .groupBy("doc_id", "item_id", "item_words", "near")
+        .agg(
+            F.max_by(F.struct("equal", "first_word"), F.struct(F.size("equal"), "first_word")).alias("best"),
+            F.flatten(F.collect_list("beside")).alias("beside"),
+            F.flatten(F.collect_list("in_doc")).alias("in_doc"),
+            F.min("first_word").alias("first_word"),
+        )
     )
+    of_item = F.size(F.array_union("best.equal", "beside"))
+    of_doc = F.size(F.array_union(F.transform("best.equal", lambda i: i + F.col("best.first_word")), "in_doc"))
     return (
-        counted.where(F.col("matched_words") >= share * F.col("item_words"))
+        counted.withColumn("matched_words", F.least(of_item, of_doc))
+        .where(F.col("matched_words") >= share * F.col("item_words"))
         .groupBy("doc_id", "item_id", "item_words").agg(F.max("matched_words").cast("int").alias("matched_words"), F.min("first_word").alias("first_word"))
         .select("doc_id", "item_id", "matched_words", "item_words", "first_word")
     )

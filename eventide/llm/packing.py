@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.word_encoding import as_strings, slices, word_encoder
 
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 4_096
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
@@ -159,16 +159,18 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
 
     ``pieces`` needs the columns ``doc_id``, ``piece`` and ``length`` (1 to
     ``size``) and is read twice, so pass a written or checkpointed table.  Its
-    columns stay as they are.  Sequences have no gaps: offsets start at 0 and
-    each piece begins where the one before it ends.  No rows give no rows.
+    columns stay as they are, except that ``sequence_id`` and ``offset`` are replaced.
+    Sequences have no gaps: offsets start at 0 and each piece begins where the one
+    before it ends.  No rows give no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `size` rows
     if any(not 1 <= length <= size for length in counts):
         raise ValueError(f"pieces must be 1 to {size} long")
     slots = _slots(plan(counts, size))
-    # Equal lengths are ranked in buckets, so that a length that many copies share is not one group.
-    buckets = max(8, sum(counts.values()) // ROWS_PER_BUCKET)
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).cast("int"))
+    # Equal lengths are ranked in buckets of bounded size, so that a length that many pieces share is not one group.
+    spread = pieces.sparkSession.createDataFrame([(length, -(-n // ROWS_PER_BUCKET)) for length, n in counts.items()], "length long, _buckets long")
+    dealt = pieces.join(F.broadcast(spread), "length").withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), "_buckets")).drop("_buckets")
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
         dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))

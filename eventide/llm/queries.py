@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import decontaminate, html_text, packing, passages, posting_lists, repeats, simhash, token_files, toxicity, url_filter, vector_search
-from eventide.session import cut_lineage, fresh_dir
+from eventide.session import fresh_dir, write_result
 from eventide.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """``docs`` packed into sequences of 2,048 tokens: every piece with its ``ids`` and its place."""
-    return packing.pack(cut_lineage(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, size=2048)), 2048)
+    return packing.pack(write_result(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, size=2048), "pieces"), 2048)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

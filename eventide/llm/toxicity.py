@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventide.llm.word_encoding import as_strings, slices, text_bytes
 
 SAMPLE_ROWS = 6000
-MAX_TERMS = 60
+SURPRISE = 5
 #: Lengths of stems, in characters.
 STEMS = range(4, 9)
 WINDOW = 6
@@ -143,13 +143,11 @@ class ToxicityModel:
                     slips[doc[word]][own] += 1
                 if own in self.ordinary:
                     continue
-            if kinds[word] == STEM:
-                counts[doc[word], 1] += 1
-                continue
-            low, high = max(0, word - WINDOW), min(len(starts) - 1, word + WINDOW)
-            before = raw[max(starts[low], at[doc[word]]) : starts[word]]
-            after = raw[ends[word] : min(ends[high], at[doc[word] + 1])]
-            counts[doc[word], 2 if _quoted(before, after) else 0] += 1
+            # The window reaches to the words beyond it, so that it takes in the marks before its first and after its last word.
+            low, high = word - WINDOW - 1, word + WINDOW + 1
+            before = raw[max(ends[low] if low >= 0 else 0, at[doc[word]]) : starts[word]]
+            after = raw[ends[word] : min(starts[high] if high < len(starts) else len(raw), at[doc[word] + 1])]
+            counts[doc[word], 2 if _quoted(before, after) else int(kinds[word] == STEM)] += 1
         words = np.maximum(np.bincount(doc, minlength=len(texts)), 1)
         return np.column_stack([np.log1p(counts), np.minimum(100 * counts[:, :2] / words[:, None], 5), np.ones(len(texts))])
 
@@ -180,11 +178,18 @@ def _telling(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]]
     bad = Counter(p for own, label in zip(words, toxic) if label for p in parts(own))
     bad = {p: n for p, n in bad.items() if n >= max(5, 0.03 * n_toxic) and p[0].isalpha() and len(p[0]) > 2}
     good = Counter(p for own, label in zip(words, toxic) if not label for p in parts(own) if p in bad)
+
+    def surprise(n: int, share: float) -> float:
+        """How many standard deviations ``n`` toxic texts lie above what this share of all texts lets expect."""
+        return (n - share * n_toxic) / np.sqrt(share * (1 - share) * n_toxic * n_clean / len(toxic) + 1e-9)
+
+    # Among very many words some stand in more toxic texts by chance.
+    bad = {p: n for p, n in bad.items() if surprise(n, (n + good[p]) / len(toxic)) >= SURPRISE}
     # The share of toxic texts with the part less a multiple of the share of clean ones; of about equals the longer part.
     worth = sorted(((round(n / n_toxic - 6 * (good[p] + 0.5) / n_clean, 2), len(p[0]), *p) for p, n in bad.items()), reverse=True)
     chosen: list[tuple[str, bool]] = []
     for gain, _, part, whole in worth:
-        if gain <= 0 or len(chosen) == MAX_TERMS:
+        if gain <= 0:
             break
         if not any(part.startswith(other) or other.startswith(part) for other, _ in chosen):
             chosen.append((part, whole))
@@ -227,15 +232,20 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxici
     return fit(list(first), np.array(list(first.values()), int))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a last column ``toxicity`` from 0 to 1; null and empty texts get the score of a text without terms."""
+def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a last column ``name`` from 0 to 1; null and empty texts get the score of a text without terms.
+
+    ``name`` must be new: a column of that name in ``docs`` is an error.
+    """
     names = docs.columns
+    if name.lower() in (c.lower() for c in names):
+        raise ValueError(f"the documents have a column {name} already")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.score(texts) for texts in slices(as_strings(batch.column("text")), 2 << 20)]
             scores = pa.array(np.concatenate(found) if found else np.zeros(0))
-            yield pa.record_batch([*batch.columns, scores], [*names, "toxicity"])
+            yield pa.record_batch([*batch.columns, scores], [*names, name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(compute, f"{schema}, toxicity double")
+    return docs.mapInArrow(compute, f"{schema}, `{name}` double")

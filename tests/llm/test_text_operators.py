@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm import components, decontaminate, html_text, packing, passages, repeats, simhash, token_files, toxicity, url_filter, vector_search, word_encoding
@@ -134,7 +135,7 @@ def test_leaks_survive_exchanged_words(spark, docs):
     changed = item.split()
     changed[7], changed[20] = "new", "newer"
     more = spark.createDataFrame([(70, words(9) + " " + item, "x"), (71, " ".join(changed) + " " + words(9), "x"), (72, " ".join(item.split()[:9]), "x")], DOCS)
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, words(20))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "É 漢字"), (4, words(20))], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.matched_words for r in decontaminate.find_leaks(docs.union(more), benchmark).collect()}
     assert got == {(70, 1): 30, (71, 1): 28}
     left = decontaminate.drop_leaks(docs.union(more), benchmark)
@@ -149,6 +150,32 @@ def test_leaks_count_single_equal_words(spark):
     assert [(r.doc_id, r.matched_words) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(1, 24)]
 
 
+def test_each_word_of_a_leak_counts_once(spark):
+    """A phrase twice in the document, a phrase twice in the item, and items of three and five words."""
+    texts = ["a b c d e f x y a b c d e f z", "k l m n o p q", "so one two three it is", "v w x1 y z"]
+    items = ["a b c d e f g h i j", "k l m n o p k l m n o p", "one two three", "v w x y z", "one two", ""]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), 0.8)
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found.collect()) == [(2, 2, 3)]
+    assert decontaminate.find_leaks(docs.limit(0), docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+    assert decontaminate.find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text").limit(0)).count() == 0
+
+
+def test_leaks_of_every_length_are_found(spark):
+    """A fifth of the words, at random places, was exchanged: as many as still count as a leak."""
+    texts, items = [], []
+    for n in (6, 7, 9, 10, 12, 15, 19, 20, 25, 40, 60):
+        for _ in range(40):
+            item = words(n).split()
+            exchanged = RNG.sample(range(n), n // 5)
+            items.append((n * 1000 + len(items), " ".join(item)))
+            texts.append((items[-1][0], " ".join([words(15), *("new" if i in exchanged else w for i, w in enumerate(item)), words(15)]), "x"))
+    leaks = decontaminate.find_leaks(spark.createDataFrame(texts, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in leaks)
+    found = {n: sum(r.item_id // 1000 == n for r in leaks) / 40 for n in {i // 1000 for i, _ in items}}
+    assert min(found.values()) >= 0.9, found
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_names_of_added_tokens_are_encoded_as_tokens(name):
     from tokenizers import Tokenizer
@@ -180,7 +207,7 @@ def test_token_files_round_trip(spark, docs, tmp_path, end_id):
 
 
 def test_packing_uses_every_piece_once(docs):
-    pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 0, 256).drop("ids")
+    pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 0, 256).drop("ids").withColumn("offset", F.lit("x"))
     packed = packing.pack(pieces, 256).collect()
     assert len(packed) == pieces.count()
     held: dict[int, list] = {}
@@ -248,6 +275,22 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.score(df, none).count() == df.count()
 
 
+def test_quoted_terms_and_stems_are_no_abuse():
+    model = toxicity.ToxicityModel(["trash"], ["rott"], np.array([9.0, 9, -9, 0, 0, -3]))
+    texts = ['"trash" is what they shouted at him', 'they shouted "trash" at him', 'it says "rotten"', "you are trash", "you rotten thing", 'as one "says"', "trash"]
+    direct, stems, quoted = (np.round(np.expm1(model.features(pa.array(texts, pa.large_string()))[:, i])).tolist() for i in range(3))
+    assert (direct, stems, quoted) == ([0, 0, 0, 1, 0, 0, 1], [0, 0, 0, 0, 1, 0, 0], [1, 1, 1, 0, 0, 0, 0])
+
+
+def test_a_column_named_like_the_score_stays(spark, docs, tmp_path):
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    named = docs.withColumn("toxicity", F.lit("own")).withColumn("_score", F.lit(1))
+    left = corpus_pipeline.drop_toxic(spark, named, str(tmp_path))
+    assert left.columns == named.columns and left.where("toxicity <> 'own'").count() == 0
+    with pytest.raises(ValueError):
+        toxicity.score(named, toxicity.fit([], np.array([])))
+
+
 def test_url_rules_and_templates(spark):
     rules = [url_filter.Rule("com/", "allow"), url_filter.Rule("bad.com/x", "block")]
     urls = ["http://bad.com/x1", "https://A.BAD.com/x?q", "http://notbad.com/x", "http://bad.com", "com", None, "ftp://bad.org/x#f", ""]
