@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 150
-PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 16
+PATH_SIZE, WORD_SIZE, HIDDEN = 512, 16, 16
 FEATURES = PATH_SIZE + WORD_SIZE + 3
 
 #: Elements that stand within a line of text and don't end a block.
@@ -35,6 +36,11 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end where the next one of their kind starts, unless one of the containers lies between them.
+CLOSED_BY_NEXT = frozenset("p li td th tr dt dd option".split())
+CONTAINERS = frozenset("ul ol dl div table select".split())
+#: Elements around a block that describe it; those further out hardly weigh.
+PATH_STEPS = 32
 #: Elements whose content is no text for readers.
 SILENT = frozenset("script style noscript template svg iframe object canvas".split())
 #: Elements and class names that mean boilerplate, and those that mean the article.
@@ -44,7 +50,8 @@ BOILERPLATE = (
 ).split()
 ARTICLE = "article main content post entry story body text".split()
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag whose values in quotation marks may hold a ">", a tag with an odd quotation mark, or a declaration.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(?:((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|([^>]*+)>)|<[!?][^>]*+>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -65,25 +72,36 @@ def blocks(page: str | None) -> list[tuple[str, str, float]]:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            found.append((line, " ".join(s[1] for s in stack if s[0] not in INLINE), min(1.0, linked / len(line))))
+            found.append((line, " ".join(s[1] for s in stack[-PATH_STEPS:] if s[0] not in INLINE), min(1.0, linked / len(line))))
         text.clear()
         linked = 0
 
+    opened: Counter[str] = Counter()  # names in the stack, so that an end tag without a start is not looked for
+
+    def close(start: int) -> None:
+        opened.subtract(name for name, _ in stack[start:])
+        del stack[start:]
+
+    tags_end = page.rfind(">") + 1  # no tag ends behind it
     while True:
-        token = _TOKEN.search(page, at)
-        run = page[at : token.start() if token else len(page)]
+        token = _TOKEN.search(page, at, tags_end)
+        run = page[at : token.start()] if token else page[at:].partition("<!--")[0]
         if run:
             text.append(run)
             linked += len(run) * bool(in_link)
         if token is None:
             break
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            break
         name = (token[2] or "").lower()
         if not name:
             continue
         if name in SILENT and not token[1]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if end is None:
+                break
+            at = end.end()
             continue
         if name == "br":
             text.append(" ")
@@ -91,17 +109,18 @@ def blocks(page: str | None) -> list[tuple[str, str, float]]:
             in_link = 0 if token[1] else 1
         if name not in INLINE:
             flush()
+        inside = token[3] if token[3] is not None else token[4]
         if token[1]:
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if open_at is not None:
-                del stack[open_at:]
-        elif name not in VOID and not token[3].endswith("/"):
-            if name in ("p", "li") and any(s[0] == name for s in stack):  # their end tags may be missing
-                last = max(i for i, s in enumerate(stack) if s[0] == name)
-                if not any(s[0] in ("ul", "ol", "div", "table") for s in stack[last:]):
-                    del stack[last:]
-            named = " ".join(".".join(filter(None, m)) for m in _NAMES.findall(token[3]))
+            if opened[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
+        elif name not in VOID and not inside.endswith("/"):
+            if name in CLOSED_BY_NEXT and opened[name]:  # their end tags may be missing
+                last = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name or stack[i][0] in CONTAINERS)
+                if stack[last][0] == name:
+                    close(last)
+            named = " ".join(".".join(filter(None, m)) for m in _NAMES.findall(inside))
             stack.append((name, f"{name}.{named.lower().replace(' ', '.')}" if named else name))
+            opened[name] += 1
     flush()
     return found
 
@@ -246,12 +265,23 @@ def by_meaning(path: str) -> bool:
     return False
 
 
-def _varied(page: list[tuple[str, str, float]], rng: np.random.Generator) -> list[tuple[str, str, float]]:
-    """A made-up page: the article in another container, and boilerplate of other kinds around and inside it."""
-    around = ("article", "main", "div.content", "div.post", "div.entry", "section.story", "main article", "div.main div.text", "body")
+def _varied(page: list[tuple[str, str, float]], rng: np.random.Generator) -> tuple[list[tuple[str, str, float]], list[bool]]:
+    """A made-up page and its labels: the article in another container, also one whose name says nothing, more
+    headings in it, and boilerplate of other kinds around and inside it."""
+    around = ("article", "main", "div.content", "div.post", "div.entry", "section.story", "main article", "div.main div.text", "body", "table tr td", "div", "section div")
     inside = around[rng.integers(len(around))]
-    own = [(t, p.replace("article", inside) if by_meaning(p) else p, linked) for t, p, linked in page]
+    if rng.random() < 0.5:
+        inside = " ".join(f"div.{''.join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 7)))}" for _ in range(rng.integers(1, 4)))
+    labels = [by_meaning(p) for _, p, _ in page]
+    own = [(t, p.replace("article", inside) if label else p, linked) for (t, p, linked), label in zip(page, labels)]
     texts = [t for t, _, _ in page]
+    for at in sorted(np.flatnonzero(labels)[1:], reverse=True):
+        if rng.random() < 0.15:
+            heading = " ".join(texts[rng.integers(len(texts))].split()[: rng.integers(1, 7)])
+            # Short lines may stand there many times over, as in a refrain.
+            tag, times = (f"h{rng.integers(2, 5)}", 1) if rng.random() < 0.7 else ("p", int(rng.integers(2, 40)))
+            own[at:at] = [(heading, f"html body {inside} {tag}", 0.0)] * times
+            labels[at:at] = [True] * times
     for _ in range(rng.integers(2, 7)):
         kind = BOILERPLATE[rng.integers(len(BOILERPLATE) - 2)]
         tag = kind if kind in ("nav", "header", "footer", "aside", "form") else f"{('div', 'section', 'p', 'ul')[rng.integers(4)]}.{kind}"
@@ -259,21 +289,22 @@ def _varied(page: list[tuple[str, str, float]], rng: np.random.Generator) -> lis
         leaf = ("", " p", " ul li", " h", " div")[rng.integers(5)]
         at = rng.integers(len(own) + 1)
         more = [(texts[rng.integers(len(texts))], f"{lead} {tag}{leaf}", float(rng.random() < 0.4)) for _ in range(rng.integers(1, 5))]
-        own[at:at] = more
-    return own
+        own[at:at], labels[at:at] = more, [False] * len(more)
+    return own, labels
 
 
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BlockLabeller:
-    """Fit a labeller on at most ``sample`` pages, chosen by a hash of their ids, and three variations of each."""
+    """Fit a labeller on at most ``sample`` pages, chosen by a hash of their ids, and eight variations of each."""
     usable, order = pages.where("html IS NOT NULL").select("page_id", "html"), (F.xxhash64("page_id"), F.col("page_id"))
     # Ids are chosen first, so that tasks return whole pages only for the sample.
     chosen = F.broadcast(usable.select("page_id").orderBy(*order).limit(sample).withColumnRenamed("page_id", "_chosen"))
     rows = usable.join(chosen, F.col("page_id").eqNullSafe(F.col("_chosen")), "left_semi").orderBy(*order).limit(sample).collect()
     rng, model = np.random.default_rng(3), BlockLabeller()
     own = [b[:400] for b in (blocks(r["html"]) for r in rows) if b]  # training only: a page of thousands of blocks teaches no more
-    own += [_varied(b, rng) for b in own for _ in range(3)]
+    own = [(b, [by_meaning(path) for _, path, _ in b]) for b in own]
+    own += [_varied(b, rng) for b, _ in own for _ in range(8)]
     if own:
-        model.fit([_features(b) for b in own], [np.array([by_meaning(path) for _, path, _ in b], np.float32) for b in own])
+        model.fit([_features(b) for b, _ in own], [np.array(labels, np.float32) for _, labels in own])
     return model
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -297,8 +299,65 @@ def test_url_rules_and_templates(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge(pages, rules).collect()}
     assert got[0] == ("bad.com", "/x1", "bad.com/x", "block") and got[1] == ("a.bad.com", "/x", "bad.com/x", "block")
-    assert got[2][2:] == ("com/", "allow") and got[3] == ("bad.com", "", None, "allow") and got[6][:3] == ("bad.org", "/x", None)
-    assert got[4] == got[5] == got[7] == ("", "", None, "allow")
+    # Two of the three pages that rules decide are blocked, so pages about which nothing else is known are blocked too.
+    assert got[2][2:] == ("com/", "allow") and got[3] == ("bad.com", "", None, "block") and got[6] == ("bad.org", "/x", None, "block")
+    assert got[4] == got[5] == got[7] == ("", "", None, "block")
+
+
+def test_templates_keep_common_segments_of_any_depth(spark):
+    paths = [("h", f"/a/b/c/d/e/{i}/x", 1) for i in range(9)] + [("h", "/a/b/q/r/s", 2), ("h", "", 3), ("h", "/a/", 1), ("i", "/" + "z/" * 3000, 2)]
+    got = {r.path: (r.parent, r.template) for r in url_filter.templates(spark.createDataFrame(paths, "host string, path string, n long")).collect()}
+    assert got["/a/b/c/d/e/3/x"] == ("/a/b/c/d/e/*", "/a/b/c/d/e/*/x") and got["/a/b/q/r/s"] == ("/a/b/*/*", "/a/b/*/*/*")
+    assert got[""] == ("", "") and got["/a/"] == ("/a", "/a/*") and got["/" + "z/" * 3000] == ("/*" * 3000, "/*" * 3001)
+
+
+def test_purity_of_held_out_templates(spark):
+    """English pages of one domain and French ones of another are bad.  A third of the templates have no labels."""
+    rows = []
+    for host in range(40):
+        domain = ("one.com", "two.net")[host % 2]
+        for at, language in enumerate(("en", "de", "fr", "es")):
+            bad = (domain, language) in (("one.com", "en"), ("two.net", "fr"))
+            held_out = (host // 2 + at) % 3 == 0
+            rows.append((f"h{host}.{domain}", "", f"/{language}/*", 0 if held_out else 6, 0 if held_out else 6 * bad, bad, held_out))
+    tree = spark.createDataFrame(rows, "host string, parent string, template string, labelled long, bad long, truth boolean, held_out boolean")
+    share = {(r.host, r.template): r.bad_share for r in url_filter.template_purity(tree).collect()}
+    right = [(share[r[0], r[2]] >= 0.5) == r[5] for r in rows if r[6]]
+    assert np.mean(right) > 0.95 > 0.8 > np.mean([not r[5] for r in rows if r[6]])
+    assert {r.bad_share for r in url_filter.template_purity(tree.withColumn("labelled", F.lit(0)).withColumn("bad", F.lit(0))).collect()} == {0.0}
+    assert url_filter.template_purity(tree.limit(0)).count() == 0
+
+
+def test_broken_pages_take_linear_time():
+    """Pages of half a megabyte of tags that never end, close nothing or nest without end."""
+    started = time.monotonic()
+    for part in ("<a ", "<td>x", "<div>x", "<div>x</p>", "<p>x<div>", "<a '>x", '<a "<b \'', "<!-- ", "<!x ", "</", "<svg>"):
+        html_text.blocks(part * (500_000 // len(part)))
+    assert time.monotonic() - started < 60
+    assert [b[0] for b in html_text.blocks("<p>a < b<p title='>'>c<!-- <p>d")] == ["a < b", "c"]
+    assert [b[0] for b in html_text.blocks('<p>one</p><a title="x>two</a> 3 > 2 <!-- four')] == ["one", "two 3 > 2"]
+
+
+LAYOUTS = {
+    "unknown names": '<div id="q7"><div class="zz"><h2>{0}</h2><p>{1}</p><p>{2}</p></div></div>',
+    "table": "<table><tr><td><p>{1}</p><p>{2}</p></td></tr></table>",
+    "article": "<article><h1>{0}</h1><p>{1}</p><h2>{0}</h2><p>{2}</p></article>",
+}
+
+
+def test_paragraphs_of_unknown_layouts_stay(spark):
+    """The expected texts are written down here, not taken from the page."""
+    usual = "<html><body><nav><ul><li><a href=/>{0}</a><li><a href=/b>{3}</a></ul></nav><article><h1>{0}</h1><p>{1}</p><p>{2}</p></article><footer>{3}</footer></body></html>"
+    learn = spark.createDataFrame([(i, "u", usual.format(words(2), words(30), words(20), words(3))) for i in range(60)], "page_id long, url string, html string")
+    rows, want = [], {}
+    for i, layout in enumerate(LAYOUTS.values()):
+        for j in range(10):
+            texts = words(3), words(30), words(25)
+            rows.append((i * 10 + j, "u", f"<html><body><nav><a href=/>Home</a></nav>{layout.format(*texts)}<footer>{words(3)}</footer></body></html>"))
+            want[i * 10 + j] = set(texts[1:])
+    model = html_text.train(learn)
+    got = {r.page_id: r.text.split("\n") for r in html_text.main_text(spark.createDataFrame(rows, learn.schema), model).collect()}
+    assert all(want[i] <= set(got[i]) and "Home" not in got[i] for i in want)
 
 
 def test_main_text(spark):
@@ -307,6 +366,6 @@ def test_main_text(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_text.main_text(pages, html_text.train(pages)).collect()}
     for i, _, source in rows[:40]:
-        blocks = [b for b in html_text.blocks(source)]
-        assert got[i] == "\n".join(b[0] for b in blocks[1:-1]) and len(blocks) == 5
+        heading, first, second = re.search(r"<h1>(.*)</h1><p>(.*) &amp;\n more<p>(.*)</article>", source, re.S).groups()
+        assert got[i] == f"{heading}\n{first} & more\n{second}"
     assert got[90] == got[91] == ""
