@@ -6,8 +6,9 @@ text are the nodes of the Cartesian tree over its hashes; only those as wide as
 passage matter, and there are about two for every passage length of text and hash
 function.
 
-1. Documents name their windows by the smallest hashes, and windows that no other
-   document shares are dropped.
+1. Documents learn which of their shingles others have.  A run of which too much stands
+   nowhere else has no partner, so only windows around the other runs are kept: a phrase
+   that thousands of documents share leads nowhere unless its surroundings are shared too.
 2. Where the windows of two hash functions cross, they meet the earliest document with
    the same two smallest hashes, and the two texts are compared around them.  A run of 50 words is a repeat if the
    sets of its five-word shingles and of a run there have a Jaccard similarity of
@@ -85,62 +86,75 @@ def compact_windows(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return found[found[:, 2] - found[:, 1] + 1 >= SHINGLES]
 
 
-def windows(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, text number and (place, first, last, hash function) of all windows, by text; places count words of the text."""
+def long_texts(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles, text number and place in its text of all shingles whose text is long enough for a passage."""
     words, text, _, _ = words_of(texts)
-    if len(words) < SHINGLE:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
     shingles = _shingles(words)
-    count = len(shingles)
-    own = np.flatnonzero(text[:count] == text[SHINGLE - 1 :])
-    shingles, of = shingles[own], text[own]
-    start = np.searchsorted(text, np.arange(len(texts)))  # first word of each text
+    own = np.flatnonzero(text[: len(shingles)] == text[len(words) - len(shingles) :])
+    own = own[np.bincount(text[own], minlength=len(texts))[text[own]] >= SHINGLES]
+    return mix(shingles[own]), text[own], own - np.searchsorted(text, text[own])
+
+
+def repeatable_runs(shingles: np.ndarray, text: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """How many runs before each place could be similar to a run of another document.
+
+    ``shared`` tells which shingles other documents have.  A run with more shingles of its
+    own than two similar runs can differ in has no partner anywhere, whatever phrases it holds.
+    """
+    if len(shingles) < SHINGLES:
+        return np.zeros(1, np.int64)
+    alone = np.append(0, np.cumsum(~shared & ~_again(shingles)))
+    fits = (alone[SHINGLES:] - alone[:-SHINGLES] <= ALONE) & (text[: len(text) - SHINGLES + 1] == text[SHINGLES - 1 :])
+    return np.append(0, np.cumsum(fits))
+
+
+def windows(shingles: np.ndarray, text: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Key and (place, first, last, hash function) of all windows whose smallest hash stands for a shared shingle."""
     keys, rows = [], []
     for function in range(FUNCTIONS):
         hashes = mix(shingles + np.uint64((function + 1) * 0xD1B54A32D192ED03 % (1 << 64))) | np.uint64(1)
-        found = compact_windows(hashes, of)
+        found = compact_windows(hashes, text)
+        found = found[shared[found[:, 0]]]
         keys.append(mix(hashes[found[:, 0]] + np.uint64(function)))
-        rows.append(np.column_stack([own[found], np.full(len(found), function)]))
-    keys, rows = np.concatenate(keys), np.concatenate(rows)
-    of = text[rows[:, 0]]
-    order = np.argsort(of, kind="stable")
-    rows[:, :3] -= start[of][:, None]
-    return keys[order], of[order], rows[order]
+        rows.append(np.column_stack([found, np.full(len(found), function)]))
+    return np.concatenate(keys), np.concatenate(rows)
 
 
-def crossings(keys: np.ndarray, of: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows of two hash functions have a run in common: key, text number and (place, first, last).
+def crossings(keys: np.ndarray, found: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of two hash functions have a run in common that could be repeated: key and (place, first, last).
 
     The key stands for both smallest hashes, so that a common phrase alone seldom leads from text to text.
+    ``runs`` counts the runs that could be repeated before each place.
     """
-    order = np.lexsort((found[:, 3], found[:, 0], of))
-    keys, of, found = keys[order], of[order], found[order]
-    out, step = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 3), np.int64))], 1
+    order = np.lexsort((found[:, 3], found[:, 0]))
+    keys, found = keys[order], found[order]
+    out, step = [(np.zeros(0, np.uint64), np.zeros((0, 3), np.int64))], 1
     while step < len(keys):
         a, b = found[:-step], found[step:]
-        near = (of[:-step] == of[step:]) & (b[:, 0] - a[:, 0] < SHINGLES)
+        near = b[:, 0] - a[:, 0] < SHINGLES
         if not near.any():
             break
         first, last = np.maximum(a[:, 1], b[:, 1]), np.minimum(a[:, 2], b[:, 2])
-        run = np.maximum(first, b[:, 0] - SHINGLES + 1) <= np.minimum(a[:, 0], last - SHINGLES + 1)
-        i = np.flatnonzero(near & run & (a[:, 3] != b[:, 3]))
-        out.append((mix(keys[i] + keys[i + step]), of[i], np.column_stack([a[i, 0], first[i], last[i]])))
+        low, high = np.maximum(first, b[:, 0] - SHINGLES + 1), np.minimum(a[:, 0], last - SHINGLES + 1)
+        i = np.flatnonzero(near & (low <= high) & (a[:, 3] != b[:, 3]))
+        i = i[runs[high[i] + 1] > runs[low[i]]]
+        out.append((mix(keys[i] + keys[i + step]), np.column_stack([a[i, 0], first[i], last[i]])))
         step += 1
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _shared_windows(docs: DataFrame) -> DataFrame:
-    """Crossings of the windows whose smallest hashes other documents have too: ``key, doc_id, place, first, last``."""
+    """Crossings of windows around runs that other documents may repeat: ``key, doc_id, place, first, last``."""
     blocks, count = in_blocks(docs)
-    answers = shared_keys(blocks, count, lambda texts: windows(texts)[:2])
+    answers = shared_keys(blocks, count, lambda texts: long_texts(texts)[:2])
 
     def kept(rows: pa.Table, own: pa.Table) -> pa.Table:
         ids, texts = block_texts(rows)
-        keys, of, found = windows(texts)
-        shared = are_shared(Keys(keys, count), own)
-        keys, of, found = crossings(keys[shared], of[shared], found[shared])
-        columns = {"key": keys.view(np.int64), "doc_id": ids[of]}
-        columns |= {name: found[:, i].astype(np.int32) for i, name in enumerate(("place", "first", "last"))}
+        shingles, text, place = long_texts(texts)
+        shared = are_shared(Keys(shingles, count), own)
+        keys, found = crossings(*windows(shingles, text, shared), repeatable_runs(shingles, text, shared))
+        columns = {"key": keys.view(np.int64), "doc_id": ids[text[found[:, 0]]]}
+        columns |= {name: place[found[:, i]].astype(np.int32) for i, name in enumerate(("place", "first", "last"))}
         return pa.table(columns)
 
     schema = "key long, doc_id long, place int, first int, last int"
@@ -165,6 +179,28 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return found
 
 
+def _again(shingles: np.ndarray) -> np.ndarray:
+    """Which shingles stand less than a run before too; without them, those of a run are counted at most once each."""
+    order = np.argsort(shingles, kind="stable")
+    again = np.zeros(len(shingles), bool)
+    again[order[1:]] = (shingles[order[1:]] == shingles[order[:-1]]) & (np.diff(order) < SHINGLES)
+    return again
+
+
+def _in_both(earliest: np.ndarray, latest: np.ndarray, low: int, high: int, their_low: int, their_high: int) -> np.ndarray:
+    """An upper bound of the shingles that two runs share, for each start of a run in ``low:high`` and ``their_low:their_high``.
+
+    Each shingle counts for a rectangle of pairs of starts: those of the runs that hold it on either side.
+    """
+    at = np.arange(low, high + SHINGLES - 1)
+    top, bottom = np.maximum(at - SHINGLES + 1, low) - low, np.minimum(at + 1, high) - low
+    left, right = (np.clip(x - their_low, 0, their_high - their_low) for x in (earliest[at] - SHINGLES + 1, latest[at] + 1))
+    right = np.maximum(left, right)
+    shape = (high - low + 1, their_high - their_low + 1)
+    corners = [np.bincount(np.concatenate([a * shape[1] + b, c * shape[1] + d]), minlength=shape[0] * shape[1]) for a, b, c, d in ((top, left, bottom, right), (top, right, bottom, left))]
+    return (corners[0] - corners[1]).reshape(shape).cumsum(axis=0).cumsum(axis=1)
+
+
 def repeated_words(own: np.ndarray, other: np.ndarray, shift: int = 0) -> np.ndarray:
     """Which words of ``own`` lie in a near repeat of a run of ``other``.
 
@@ -178,36 +214,44 @@ def repeated_words(own: np.ndarray, other: np.ndarray, shift: int = 0) -> np.nda
     order = np.argsort(theirs, kind="stable")
     low, high = (np.searchsorted(theirs[order], mine, side=side) for side in ("left", "right"))
     known = high > low
-    # A lower bound of the distinct shingles that each run has alone: repetitions close to each other count once.
-    by_value = np.argsort(mine, kind="stable")
-    again = np.zeros(len(mine), bool)
-    again[by_value[1:]] = (mine[by_value[1:]] == mine[by_value[:-1]]) & (np.diff(by_value) < SHINGLES)
-    alone = np.append(0, np.cumsum(~known & ~again))
+    alone = np.append(0, np.cumsum(~known & ~_again(mine)))
     left = np.flatnonzero(alone[SHINGLES:] - alone[:-SHINGLES] <= ALONE)
     if not len(left):
         return covered
     at = np.flatnonzero(known)
     ways = np.concatenate([order[low[at]] - at, order[high[at] - 1] - at]) - shift
     ways = ways[np.abs(ways) < SHINGLES]
+    if not len(ways):
+        return covered
+    ways = np.arange(ways.min(), ways.max() + 1)
+    # Equal runs need no sets.
+    differ = np.ones(len(mine), np.int64)
+    begin, end = max(0, -shift), min(len(mine), len(theirs) - shift)
+    differ[begin:end] = mine[begin:end] != theirs[begin + shift : end + shift]
+    sums = np.append(0, np.cumsum(differ))
+    equal = sums[left + SHINGLES] == sums[left]
+    found, left = [left[equal]], left[~equal]
+    # Where each shingle stands in the other text for the first and the last time; nowhere: behind all and before all.
+    earliest, latest = np.full(len(mine), 2 * len(theirs) + 2 * len(mine)), np.full(len(mine), -1)
+    earliest[at], latest[at] = order[low[at]], order[high[at] - 1]
+    sizes, their_sizes = (SHINGLES - np.convolve(_again(x), np.ones(SHINGLES, np.int64), "valid") for x in (mine, theirs))
     runs, their_runs = (np.lib.stride_tricks.sliding_window_view(x, SHINGLES) for x in (mine, theirs))
-    found = []
-    for way in sorted(range(min(ways, default=0), max(ways, default=0) + 1), key=abs):
-        to = left + shift + way
-        fits = (to >= 0) & (to < len(their_runs))
-        # Equal runs need no sets.
-        low, high = max(0, -shift - way), min(len(mine), len(theirs) - shift - way)
-        differ = np.ones(len(mine), np.int64)
-        differ[low:high] = mine[low:high] != theirs[low + shift + way : high + shift + way]
-        sums = np.append(0, np.cumsum(differ))
-        similar = sums[left + SHINGLES] == sums[left]
-        fits &= ~similar
-        for i in range(0, len(left), 4096):
-            part = i + np.flatnonzero(fits[i : i + 4096])
-            similar[part] = _alike(runs[left[part]], their_runs[to[part]])
-        found.append(left[similar])
-        left = left[~similar]
-        if not len(left):
-            break
+    for part in np.split(left, np.flatnonzero(np.diff(left // 256)) + 1) if len(left) else []:
+        to = part[:, None] + shift + ways
+        inside = (to >= 0) & (to < len(their_runs))
+        to = np.where(inside, to, 0)
+        # At most so many shingles are in both runs; few pairs of runs are left to compare as sets.
+        both = _in_both(earliest, latest, part[0], part[-1] + 1, part[0] + shift + ways[0], part[-1] + shift + ways[-1] + 1)
+        both = both[part[:, None] - part[0], part[:, None] - part[0] + ways - ways[0]]
+        enough = both * (1 + SIMILARITY) >= SIMILARITY * (sizes[part][:, None] + their_sizes[to]) - 1e-9
+        both = np.where(inside & enough, both, -1)
+        best = both.argmax(axis=1)
+        rows = np.flatnonzero(both.max(axis=1) >= 0)
+        similar = np.zeros(len(part), bool)
+        similar[rows] = _alike(runs[part[rows]], their_runs[to[rows, best[rows]]])
+        row, way = np.nonzero((both >= 0) & ~similar[:, None])
+        similar[row[_alike(runs[part[row]], their_runs[to[row, way]])]] = True
+        found.append(part[similar])
     found, size = np.concatenate(found), len(own) + 1
     covered = np.cumsum(np.bincount(found, minlength=size) - np.bincount(found + WORDS, minlength=size))[:-1] > 0
     # A run may reach a little beyond the passage: each stretch ends with the equal shingles at its ends.
