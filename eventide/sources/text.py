@@ -72,7 +72,7 @@ def numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> D
     """``file_name, line_no, line`` for every line of the text file or folder at ``path``, however large the files are.
 
     Each split of a file is read by a task of its own.  A line's number is its place within its split plus the
-    lines of all splits before it, so only one small row per split is sorted.  The lines are written
+    lines of all splits before it, so only one small row per split is sorted and sent to the lines.  The lines are written
     down once in between: Spark may cut the files differently when it reads them again.
 
     Only ``\n`` ends a line.  A byte order mark at the start of a file is not part of its first line.
@@ -92,4 +92,4 @@ def numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> D
     splits = lines.groupBy("file_name", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select("file_name", "split", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("shift"))
-    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+    return lines.join(F.broadcast(splits), ["file_name", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")

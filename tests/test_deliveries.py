@@ -82,4 +82,5 @@ def test_lines_keep_their_numbers_over_several_splits(spark, tmp_path):
         found = numbered_lines(spark, str(tmp_path))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()  # the lines stay where they were read
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, text_files(spark, str(tmp_path)).collect()))
