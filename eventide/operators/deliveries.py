@@ -31,19 +31,30 @@ def load_day(spark: SparkSession, lines: DataFrame, fields: Sequence[tuple[str,
     Loads run in the order of their dates.  A load writes only folders
     ``event_day=<day>/load_date=<date>``: partitions without new events stay as they are, and a load that
     runs again replaces its own rows by the same ones.
+
+    Only lines and their ``seq`` are shuffled, once; equal lines have equal fields, so these are parsed afterwards.
     """
-    events = parse_log(lines.select("seq", "line"), fields).where(VALID)
-    events = events.groupBy("line").agg(F.min("seq").alias("seq"), *[F.first(name).alias(name) for name, _ in fields])
-    events = events.withColumn(EVENT_DAY, F.floor(F.col(time) / DAY))
+    day = F.floor(F.col(time) / DAY)
+    events = lines.groupBy("line").agg(F.min("seq").alias("seq"))
+    events = parse_log(events, fields).where(VALID).select("line", "seq", *[name for name, _ in fields], day.alias(EVENT_DAY))
     loaded = read_loaded(spark, table, fields)
     if loaded is not None:
-        # Equal lines have equal event days, so only the partitions of these events' days are read.
-        earlier = loaded.where(F.col(LOAD_DATE) < F.lit(date)).select("line", EVENT_DAY)
-        events = events.join(earlier, ["line", EVENT_DAY], "left_anti")
-    events = events.withColumn(LOAD_DATE, F.lit(date)).repartition(EVENT_DAY, F.pmod(F.xxhash64("line"), F.lit(16)))
+        times = parse_log(lines.select("line"), fields).where(VALID).select(time, day.alias(EVENT_DAY))
+        events = events.join(within_times(loaded.where(F.col(LOAD_DATE) < F.lit(date)), times, time).select("line"), "line", "left_anti")
+    events = events.withColumn(LOAD_DATE, F.lit(date))
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DAY, LOAD_DATE).parquet(table)
 
 
+def within_times(loaded: DataFrame, times: DataFrame, time: str) -> DataFrame:
+    """The rows of ``loaded`` that lie, on their event day, between the first and the last of ``times``.
+
+    Equal lines have equal event times, so no other row can be an earlier delivery.  A day's load
+    mostly meets the last minutes of the day before, however much was loaded then.
+    """
+    spans = times.groupBy(EVENT_DAY).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    return loaded.join(F.broadcast(spans), EVENT_DAY).where(F.col(time).between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
+
+
 def read_loaded(spark: SparkSession, table: str, fields: Sequence[tuple[str, str]]) -> DataFrame | None:
     """The events loaded into ``table`` so far; ``None`` before the first load, and while no load had an event."""
     columns = [("line", "string"), ("seq", "bigint"), *fields, (EVENT_DAY, "bigint"), (LOAD_DATE, "date")]

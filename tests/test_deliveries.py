@@ -69,6 +69,25 @@ def test_a_load_that_runs_again_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, deliveries.partition_history(deliveries.read_loaded(spark, table, SENSOR_FIELDS)).collect())) == [(19_877, 2, 1, 2, days[1]), (19_878, 1, 0, 1, days[0])]
 
 
+def test_a_load_meets_only_earlier_events_of_its_own_times(spark):
+    """The new events are of 100 to 200 s on day 0 and of 86,400 s on day 1; a day without new events is not met at all."""
+    loaded = spark.createDataFrame([("a", 99, 0), ("b", 100, 0), ("c", 200, 0), ("d", 201, 0), ("e", 86_400, 1), ("f", 172_800, 2)], "line string, ts long, event_day long")
+    times = spark.createDataFrame([(150, 0), (100, 0), (200, 0), (86_400, 1)], "ts long, event_day long")
+    found = deliveries.within_times(loaded, times, "ts")
+    assert found.columns == ["event_day", "line", "ts"]
+    assert sorted(r.line for r in found.collect()) == ["b", "c", "e"]
+
+
+def test_a_load_shuffles_each_line_once(spark, tmp_path, monkeypatch):
+    """Neither the fields nor the rows that are written are dealt out again."""
+    plans_written = []
+    lines = spark.createDataFrame([(1, "1,5,5"), (2, "1,5,5")], "seq long, line string")
+    writer = type(lines.write)
+    monkeypatch.setattr(writer, "parquet", lambda self, path: plans_written.append(self._df._jdf.queryExecution().executedPlan().toString()))
+    deliveries.load_day(spark, lines, SENSOR_FIELDS, "ts", str(tmp_path / "sensor"), datetime.date(1970, 1, 1))
+    assert plans_written[0].count("Exchange") == 1
+
+
 def test_lines_keep_their_numbers_over_several_splits(spark, tmp_path):
     """Lines of very different lengths, empty lines, carriage returns and a last line without an end."""
     lines = [("é" * (i % 300) + "\r") if i % 3 else "" for i in range(5000)]
