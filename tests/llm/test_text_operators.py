@@ -369,3 +369,16 @@ def test_main_text(spark):
         heading, first, second = re.search(r"<h1>(.*)</h1><p>(.*) &amp;\n more<p>(.*)</article>", source, re.S).groups()
         assert got[i] == f"{heading}\n{first} & more\n{second}"
     assert got[90] == got[91] == ""
+
+
+def test_token_counts_need_only_the_ends_of_files(spark, tmp_path, monkeypatch):
+    """The ids themselves go to Python once, when the documents are read."""
+    name, folder, passed = tokenizer("byte_bpe_50k.json"), str(tmp_path / "tokens"), []
+    docs = spark.createDataFrame([(i, "some words " * (i % 7)) for i in range(300)], "doc_id long, text string")
+    token_files.write_token_files(docs, folder, name, end_id=2, file_text_bytes=2000)
+    frame = type(docs)
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, *args: passed.append(self.columns) or run(self, *args))
+    found = token_files.read_token_files(spark, folder, token_files.id_type(name)).orderBy("doc_id").collect()
+    assert ["content" in columns for columns in passed] == [False, True]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(300)]
