@@ -33,3 +33,18 @@ def test_a_shared_phrase_alone_is_no_repeatable_run():
     shingles = np.arange(200, dtype=np.uint64)
     assert passages.repeatable_runs(shingles, np.zeros(200, int), shared)[-1] == 0
     assert passages.repeatable_runs(shingles[:9], np.zeros(9, int), shared[:9]).tolist() == [0]
+
+
+def test_similar_runs_have_an_exact_key_in_common():
+    run = np.arange(100, 150, dtype=np.uint64)
+    for at in range(50):
+        for other in (np.insert(run, at, 7), np.delete(run, at), np.where(np.arange(50) == at, np.uint64(7), run), np.roll(run, at)):
+            text = np.concatenate([np.arange(3, dtype=np.uint64), other, np.arange(10, 16, dtype=np.uint64)])
+            assert np.isin(*(passages.exact_keys(np.append(np.uint64(1), x))[0] for x in (run, text))).any()
+
+
+def test_copies_with_many_edits_have_no_exact_key_in_common():
+    text = np.arange(100, 400, dtype=np.uint64)
+    one, two = (np.where(np.arange(300) % 30 == i, np.uint64(i), text) for i in (3, 18))
+    assert not np.isin(passages.exact_keys(one)[0], passages.exact_keys(two)[0]).any()
+    assert len(passages.exact_keys(text[:44])[0]) == 0
