@@ -48,3 +48,30 @@ def test_copies_with_many_edits_have_no_exact_key_in_common():
     one, two = (np.where(np.arange(300) % 30 == i, np.uint64(i), text) for i in (3, 18))
     assert not np.isin(passages.exact_keys(one)[0], passages.exact_keys(two)[0]).any()
     assert len(passages.exact_keys(text[:44])[0]) == 0
+
+
+def test_repeated_shingles_of_a_run_are_those_of_its_own_text():
+    rng = np.random.default_rng(1)
+    for size in (40, 120, 200):
+        shingles, text = rng.integers(1, size, size).astype(np.uint64), np.sort(rng.integers(0, 3, size))
+        want, known = np.zeros(size, int), {}
+        for i, found in enumerate(passages.run_sets(shingles)):
+            held = frozenset(shingles[i : i + 46].tolist())
+            assert known.setdefault(held, found) == found
+            if text[i] == text[i + 45]:
+                want[i : i + 46] = np.maximum(want[i : i + 46], 46 - len(held))
+        assert len(set(known.values())) == len(known)
+        assert passages.most_repeated(shingles, text).tolist() == want.tolist()
+
+
+def test_a_common_line_between_repeated_words_leads_to_few_meetings(spark, monkeypatch):
+    line, met, compared = " ".join(f"line{i}" for i in range(12)), [], passages._compared
+
+    def counted(meetings, *others):
+        met.append(meetings.select("doc_id", "hub.doc_id").distinct().count())
+        return compared(meetings, *others)
+
+    monkeypatch.setattr(passages, "_compared", counted)
+    rows = [(i, f"{line} " + f"word{i} " * 60) for i in range(40)]
+    assert passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(met) < 3 * len(rows)  # all pairs would be 780
