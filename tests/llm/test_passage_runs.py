@@ -1,6 +1,8 @@
 """Which runs of a text can be repeated at all, against a comparison of all pairs of runs as sets."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from eventide.llm import passages
@@ -75,3 +77,15 @@ def test_a_common_line_between_repeated_words_leads_to_few_meetings(spark, monke
     rows = [(i, f"{line} " + f"word{i} " * 60) for i in range(40)]
     assert passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
     assert sum(met) < 3 * len(rows)  # all pairs would be 780
+
+
+def test_places_meet_the_earliest_one_of_their_key():
+    rng = np.random.default_rng(3)
+    keys, ids, at = rng.integers(0, 60, 300).astype(np.uint64) << np.uint64(16), rng.integers(1, 9, 300), rng.integers(0, 1 << 50, 300)
+    sent = pa.concat_tables([passages.to_buckets(keys[part], ids[part], at[part], 4) for part in (slice(0, 100), slice(100, 300))])
+    assert sent.nbytes < 300 * 24
+    got = [row for n in range(4) for row in zip(*passages.with_earliest(sent.filter(pc.field("bucket") == n)).to_pydict().values())]
+    places: dict[int, list[tuple[int, int]]] = {}
+    for key, doc, place in zip((keys >> np.uint64(16)).tolist(), ids.tolist(), at.tolist()):
+        places.setdefault(key, []).append((doc, place))
+    assert sorted(got) == sorted((key, *p, *min(own)) for key, own in places.items() for p in own if len({doc for doc, _ in own}) > 1)

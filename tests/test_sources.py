@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from eventide.session import write_result
 from eventide.streaming import sources
 
 
@@ -39,3 +42,14 @@ def test_text_lines_keep_carriage_returns(spark):
     assert got == [("one.txt", "\r z"), ("one.txt", "x y")]
     single = sources.text_lines(spark, os.path.join(root, "one.txt")).collect()
     assert {r.file_name for r in single} == {"one.txt"}
+
+
+def test_shuffled_files_go_when_a_result_is_written(spark):
+    def files() -> int:
+        held = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return held.count("/shuffle_")
+
+    before = files()
+    written = write_result(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
+    assert files() <= before
+    assert written.count() == 7
