@@ -5,7 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from eventide.llm import passages
+from eventide.llm import passages, word_encoding
+from eventide.llm.queries import tokenizer_path
 
 
 def sets(words: np.ndarray) -> list[set[tuple[int, ...]]]:
@@ -89,3 +90,9 @@ def test_places_meet_the_earliest_one_of_their_key():
     for key, doc, place in zip((keys >> np.uint64(16)).tolist(), ids.tolist(), at.tolist()):
         places.setdefault(key, []).append((doc, place))
     assert sorted(got) == sorted((key, *p, *min(own)) for key, own in places.items() for p in own if len({doc for doc, _ in own}) > 1)
+
+
+def test_encoders_do_not_stay_in_memory():
+    word_encoding.word_encoder(tokenizer_path("word_bpe_49k.json"))
+    passages.long_texts(pa.array(["a few words"], pa.large_string()))
+    assert word_encoding.word_encoder.cache_info().currsize == 0
